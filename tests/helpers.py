@@ -21,8 +21,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_rows(folder: str, sql: str) -> pd.DataFrame:
-    return duck(folder).execute(sql).fetchdf()
+def duck_rows(folder: str, sql: str) -> list[dict]:
+    """Result rows as dicts; NULL stays None and NaN stays NaN."""
+    cur = duck(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, row)) for row in cur.fetchall()]
 
 
 def _norm(v, digits):
@@ -81,3 +84,24 @@ def assert_same_rows(actual, expected, columns, digits=6):
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
+
+
+def assert_same_rows_in_spark(spark, actual, folder, sql, columns, digits=6):
+    """Multiset equality checked inside Spark, for results too large to collect."""
+    from pyspark.sql import functions as F
+
+    table = duck(folder).execute(sql).to_arrow_table()
+    types = dict(actual.select(*columns).dtypes)
+    expected = spark.createDataFrame(table).select(*[F.col(c).cast(types[c]) for c in columns])
+
+    def canon(df):
+        return df.select(*[F.round(c, digits).alias(c) if t in ("double", "float") else F.col(c)
+                           for c, t in df.select(*columns).dtypes])
+
+    import tempfile
+    path = tempfile.mkdtemp(prefix="quarry-cmp-") + "/actual"
+    actual.select(*columns).write.parquet(path)
+    a, e = canon(spark.read.parquet(path)), canon(expected)
+    assert a.count() == e.count()
+    assert a.exceptAll(e).count() == 0
+    assert e.exceptAll(a).count() == 0
