@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import graph as g
 from quarry.session import run_dir
+from quarry.sources.delimited import read_commented_lines
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_delimited_text
 
+# Field order of the comma-separated place files, cast by position.
+PLACE_FILE_FIELDS = [("place_id", T.IntegerType()), ("name", T.StringType()), ("code", T.StringType()),
+                     ("population", T.LongType()), ("parent_id", T.IntegerType())]
+
 # Number of each kind of place, and the kind of its parent.
 KIND_NUMBER = {"metro": 0, "country": 1, "continent": 2}
 PARENT_KIND = {"metro": "country", "country": "continent"}
@@ -39,6 +45,18 @@ def _places(spark: SparkSession, folder: str) -> DataFrame:
     return places.filter(F.assert_true(~bad, "place id or kind out of range").isNull())
 
 
+def read_place_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Parse one comma-separated file per kind of place; lines starting with '#' are skipped.
+
+    Returns ``(kind, place_id, name, code, population, parent_id)``, one row per data line.
+    """
+    out = None
+    for kind, path in files.items():
+        rows = read_commented_lines(spark, path, PLACE_FILE_FIELDS).select(F.lit(kind).alias("kind"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def place_graph(spark: SparkSession, folder: str) -> g.Graph:
     """Vertices ``(vertex_id, kind, place_id, name, population, code)`` and edges
     ``(src, dst, relation)`` of the full place graph."""
