@@ -8,6 +8,7 @@ pass over the rows, with the centres as literals.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 # Most centres a job may inline into an expression.
 MAX_CENTRES = 10_000
+# Rows per partition of cached fitting input: each k-means iteration is one job with a
+# task per partition, so small inputs use few tasks and large ones keep their parallelism.
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass
@@ -33,19 +37,34 @@ def _vectors(df: DataFrame, features: list[str]) -> DataFrame:
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_iter: int = 50,
                starts: int = 1) -> Fit:
-    """Fit k-means on complete rows; with ``starts`` > 1 keep the lowest-cost of several seeds.
+    """Fit k-means on complete rows; with ``starts`` > 1 keep the best of several seeds.
 
-    The returned cost is recomputed exactly for the final centres.
+    Starts run concurrently as separate Spark jobs and are compared by MLlib's training
+    cost; the returned cost is recomputed exactly for the chosen centres.
     """
     vec = _vectors(df.select(*features), features)
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features").fit(vec)
-        centres = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
-        cost = total_cost(df, features, centres)
-        if best is None or cost < best.cost:
-            best = Fit(centres, cost)
-    return best
+
+    def one(i: int):
+        return KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features").fit(vec)
+
+    with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
+        models = list(pool.map(one, range(starts)))
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    centres = sorted(tuple(float(x) for x in c) for c in best.clusterCenters())
+    return Fit(centres, total_cost(df, features, centres))
+
+
+def cache_compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, DataFrame, int]:
+    """Persist ``df`` for repeated passes and give a view with partitions sized to its rows.
+
+    Returns ``(cached, view, rows)``; unpersist ``cached`` when done. The view coalesces
+    cached partitions without a shuffle.
+    """
+    cached = df.persist()
+    n = cached.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    view = cached.coalesce(parts) if cached.rdd.getNumPartitions() > parts else cached
+    return cached, view, n
 
 
 def _centre_structs(centres: list[tuple[float, ...]]) -> Column:
@@ -100,11 +119,10 @@ def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, para
     Fits run concurrently as separate Spark jobs on cached rows, so small fits that are
     dominated by job latency overlap instead of queueing.
     """
-    rows = df.select(*features).persist()
+    cached, rows, _ = cache_compact(df.select(*features))
     try:
-        rows.count()
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             costs = list(pool.map(lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts).cost, ks))
     finally:
-        rows.unpersist()
+        cached.unpersist()
     return list(zip(ks, costs))

@@ -13,12 +13,12 @@ SEED = 1
 
 def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[DataFrame, dict, cluster.Fit]:
     z, mom = features.standardize(rows, cols, keep=["user_id"])
-    z = z.persist()
+    cached, view, _ = cluster.cache_compact(z)
     try:
-        fit = cluster.fit_kmeans(z, cols, k, SEED, starts=4)
-        table = cluster.cluster_table(z, cols, fit).collect()
+        fit = cluster.fit_kmeans(view, cols, k, SEED, starts=4)
+        table = cluster.cluster_table(view, cols, fit).collect()
     finally:
-        z.unpersist()
+        cached.unpersist()
     return table, mom, fit
 
 

@@ -29,22 +29,17 @@ def standardize_weather_features(spark: SparkSession, folder: str) -> DataFrame:
     return standardized_rows(spark, folder)[0]
 
 
-def regime_fit(spark: SparkSession, folder: str, k: int = 12, starts: int = 4) -> tuple[DataFrame, cluster.Fit]:
-    z, _ = standardized_rows(spark, folder)
-    z = z.persist()
-    fit = cluster.fit_kmeans(z, FEATURES, k, SEED, starts=starts)
-    return z, fit
-
-
-def weather_regime_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+def weather_regime_clusters(spark: SparkSession, folder: str, k: int = 12, starts: int = 4) -> DataFrame:
     """Twelve weather regimes: numbered standardised centres and their sizes."""
-    z, fit = regime_fit(spark, folder, k)
+    z, _ = standardized_rows(spark, folder)
+    cached, rows, _ = cluster.cache_compact(z)
     try:
-        out = cluster.cluster_table(z, FEATURES, fit)
-        rows = out.collect()
+        fit = cluster.fit_kmeans(rows, FEATURES, k, SEED, starts=starts)
+        out = cluster.cluster_table(rows, FEATURES, fit)
+        table = out.collect()
     finally:
-        z.unpersist()
-    return spark.createDataFrame(rows, out.schema)
+        cached.unpersist()
+    return spark.createDataFrame(table, out.schema)
 
 
 def weather_kmeans_elbow(spark: SparkSession, folder: str, ks: list[int] | None = None) -> DataFrame:
