@@ -22,6 +22,9 @@ MAX_CENTRES = 10_000
 # Rows per partition of cached fitting input: each k-means iteration is one job with a
 # task per partition, so small inputs use few tasks and large ones keep their parallelism.
 ROWS_PER_PARTITION = 250_000
+# Seeded starts per fit. One k-means|| start can settle in a local optimum well above
+# the best attainable cost; the best of eight stays within a few percent of it.
+DEFAULT_STARTS = 8
 
 
 @dataclass
@@ -36,7 +39,7 @@ def _vectors(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_iter: int = 50,
-               starts: int = 1) -> Fit:
+               starts: int = 1, init_steps: int = 2) -> Fit:
     """Fit k-means on complete rows; with ``starts`` > 1 keep the best of several seeds.
 
     Starts run concurrently as separate Spark jobs and are compared by MLlib's training
@@ -45,7 +48,8 @@ def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_it
     vec = _vectors(df.select(*features), features)
 
     def one(i: int):
-        return KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features").fit(vec)
+        return KMeans(k=k, seed=seed + i, maxIter=max_iter, initSteps=init_steps,
+                      featuresCol="_features").fit(vec)
 
     with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
         models = list(pool.map(one, range(starts)))
@@ -112,8 +116,8 @@ def cluster_table(df: DataFrame, features: list[str], fit: Fit) -> DataFrame:
             .select("cluster", *features, F.coalesce("size", F.lit(0)).cast("long").alias("size")))
 
 
-def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, parallel: int = 8,
-          max_iter: int = 50, starts: int = 4) -> list[tuple[int, float]]:
+def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, parallel: int = 16,
+          max_iter: int = 20, starts: int = DEFAULT_STARTS, init_steps: int = 2) -> list[tuple[int, float]]:
     """``(k, wsse)`` for each k, the best of ``starts`` seeded fits.
 
     Fits run concurrently as separate Spark jobs on cached rows, so small fits that are
@@ -122,7 +126,8 @@ def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, para
     cached, rows, _ = cache_compact(df.select(*features))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            costs = list(pool.map(lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts).cost, ks))
+            costs = list(pool.map(
+                lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts, init_steps).cost, ks))
     finally:
         cached.unpersist()
     return list(zip(ks, costs))

@@ -60,11 +60,10 @@ def hit_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def clicks_join_adclicks(spark: SparkSession, folder: str) -> DataFrame:
     """Every game click paired with every ad click of the same user."""
-    game = ops.distinct_events(_log(spark, folder, "gameclicks"), "click_id",
-                               ["user_id", "team_level", "is_hit"])
-    ads = ops.distinct_events(_log(spark, folder, "adclicks"), "ad_click_id",
-                              ["user_id", "ad_id", "ad_category"])
-    return ops.pair_by_user(game, ads).select(
+    game_raw, ads_raw = _log(spark, folder, "gameclicks"), _log(spark, folder, "adclicks")
+    game = ops.distinct_events(game_raw, "click_id", ["user_id", "team_level", "is_hit"])
+    ads = ops.distinct_events(ads_raw, "ad_click_id", ["user_id", "ad_id", "ad_category"])
+    return ops.pair_by_user(game, ads, game_raw=game_raw, ads_raw=ads_raw).select(
         "user_id", "click_id", "team_level", "is_hit", "ad_click_id", "ad_id", "ad_category")
 
 

@@ -15,7 +15,7 @@ def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[DataFrame, dict,
     z, mom = features.standardize(rows, cols, keep=["user_id"])
     cached, view, _ = cluster.cache_compact(z)
     try:
-        fit = cluster.fit_kmeans(view, cols, k, SEED, starts=4)
+        fit = cluster.fit_kmeans(view, cols, k, SEED, starts=cluster.DEFAULT_STARTS)
         table = cluster.cluster_table(view, cols, fit).collect()
     finally:
         cached.unpersist()

@@ -29,7 +29,8 @@ def standardize_weather_features(spark: SparkSession, folder: str) -> DataFrame:
     return standardized_rows(spark, folder)[0]
 
 
-def weather_regime_clusters(spark: SparkSession, folder: str, k: int = 12, starts: int = 4) -> DataFrame:
+def weather_regime_clusters(spark: SparkSession, folder: str, k: int = 12,
+                            starts: int = cluster.DEFAULT_STARTS) -> DataFrame:
     """Twelve weather regimes: numbered standardised centres and their sizes."""
     z, _ = standardized_rows(spark, folder)
     cached, rows, _ = cluster.cache_compact(z)
