@@ -191,6 +191,17 @@ def place_graph_export(spark: SparkSession, folder: str, out_dir: str | None = N
     return back
 
 
+def place_graph_export_nodes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the export and return its node table ``(node_id, label, class)`` as written."""
+    out_dir = out_dir or run_dir(spark, "place_export")
+    place_graph_export(spark, folder, out_dir)
+    lines = spark.read.option("lineSep", "\n").text(f"{out_dir}/nodes")
+    pattern = r"(?s)^([^\t]*)\t(.*)\t([^\t]*)\z"
+    return lines.select(F.regexp_extract("value", pattern, 1).cast("long").alias("node_id"),
+                        F.regexp_extract("value", pattern, 2).alias("label"),
+                        F.regexp_extract("value", pattern, 3).alias("class"))
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 _GRAPH = """
     p AS (SELECT DISTINCT ON (kind, place_id) * FROM geo_places),
@@ -258,3 +269,6 @@ FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e) GROUP BY id"""
 
 PLACE_GRAPH_EXPORT_SQL = f"""WITH {_GRAPH}
 SELECT src::VARCHAR || '_' || dst::VARCHAR AS edge_id, src, dst FROM e"""
+
+PLACE_GRAPH_EXPORT_NODES_SQL = f"""WITH {_GRAPH}
+SELECT vertex_id AS node_id, coalesce(name, '') AS label, kind AS class FROM v"""

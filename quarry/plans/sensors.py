@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import sensors
 from quarry.session import run_dir
@@ -51,6 +52,18 @@ def stream_sensor_records_to_table(spark: SparkSession, folder: str, work_dir: s
     return spark.read.parquet(f"{work_dir}/table")
 
 
+def sensor_key_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, record type, key and unit: readings, minimum, maximum and mean value.
+
+    A profile of every measurement the feed carries, over all decodable fields; one
+    aggregation after the decode, combined inside each task before the shuffle.
+    """
+    rec = sensors.decode_records(_feed(spark, folder))
+    return rec.groupBy("station", "record_type", "key", "unit").agg(
+        F.count("*").alias("readings"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.avg("value").alias("mean_value"))
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 EXTRACT_WIND_DIRECTION_SQL = r"""
 SELECT seq_no, station,
@@ -94,3 +107,9 @@ SELECT seq_no, station, to_timestamp(e) AS event_ts, record_type, pos::INT AS fi
 FROM f WHERE regexp_full_match(field, '(?s)[A-Za-z][A-Za-z0-9]=-?\d+(\.\d+)?[A-Za-z#]')"""
 
 STREAM_SENSOR_RECORDS_TO_TABLE_SQL = DECODE_SENSOR_RECORDS_SQL
+
+SENSOR_KEY_SUMMARY_SQL = f"""
+WITH d AS ({DECODE_SENSOR_RECORDS_SQL})
+SELECT station, record_type, key, unit, count(*) AS readings, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS mean_value
+FROM d GROUP BY station, record_type, key, unit"""

@@ -34,6 +34,7 @@ PLACE_CASES = [
     (places.country_degree_distribution, places.COUNTRY_DEGREE_DISTRIBUTION_SQL, ["degree", "share"]),
     (places.place_degrees, places.PLACE_DEGREES_SQL, ["vertex_id", "degree"]),
     (places.place_graph_export, places.PLACE_GRAPH_EXPORT_SQL, ["edge_id", "src", "dst"]),
+    (places.place_graph_export_nodes, places.PLACE_GRAPH_EXPORT_NODES_SQL, ["node_id", "label", "class"]),
 ]
 CASES = FLIGHT_CASES + PLACE_CASES
 

@@ -16,6 +16,8 @@ CASES = [
     (plan.stream_window_values, plan.STREAM_WINDOW_VALUES_SQL,
      ["station", "window_start", "window_end", "readings"]),
     (plan.stream_sensor_records_to_table, plan.STREAM_SENSOR_RECORDS_TO_TABLE_SQL, _DEC),
+    (plan.sensor_key_summary, plan.SENSOR_KEY_SUMMARY_SQL,
+     ["station", "record_type", "key", "unit", "readings", "min_value", "max_value", "mean_value"]),
 ]
 
 
