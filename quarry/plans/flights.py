@@ -18,9 +18,13 @@ NO_INFO = {"city": "NA", "code": "NA"}
 
 
 def flight_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """One edge per distinct leg with a destination: ``(leg_id, src, dst, flight)``."""
+    """One edge per distinct leg with a destination: ``(leg_id, src, dst, flight)``.
+
+    Copies of a leg are identical, so ``distinct`` over the kept columns keeps one row
+    per leg as a hash aggregate.
+    """
     legs = read_table(spark, folder, "flights").filter(F.col("dst").isNotNull())
-    return legs.select("leg_id", "src", "dst", "flight").dropDuplicates(["leg_id"])
+    return legs.select("leg_id", "src", "dst", "flight").distinct()
 
 
 def flight_graph(spark: SparkSession, folder: str) -> g.Graph:
@@ -34,8 +38,14 @@ def _info(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every leg with the names of its departure and arrival airports."""
-    graph = flight_graph(spark, folder)
+    """Every leg with the names of its departure and arrival airports.
+
+    Endpoints missing from the airport list would be vertices with a null name, which is
+    what the left joins of ``triplets`` give anyway, so the airport table serves as the
+    vertex table and the legs are scanned once.
+    """
+    airports = read_table(spark, folder, "airports").select(F.col("airport_id").alias("id"), "name")
+    graph = g.Graph(airports, flight_edges(spark, folder))
     return g.triplets(graph, ["name"]).select(
         "leg_id", "src", "src_name", "dst", "dst_name", "flight")
 

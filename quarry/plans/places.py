@@ -40,7 +40,7 @@ def _kind_number(kind_col: Column) -> Column:
 
 def _places(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct places; rows equal in (kind, place_id) are copies of one place."""
-    places = read_table(spark, folder, "geo_places").dropDuplicates(["kind", "place_id"])
+    places = read_table(spark, folder, "geo_places").distinct()
     bad = (F.col("place_id") < 0) | (F.col("place_id") >= ID_SPAN) | _kind_number(F.col("kind")).isNull()
     return places.filter(F.assert_true(~bad, "place id or kind out of range").isNull())
 
