@@ -56,15 +56,18 @@ def tweet_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.line_counts(_tweets(spark, folder), "tweet_text")
 
 
-def word_count_to_text(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def word_count_to_text(spark: SparkSession, folder: str, out_path: str | None = None,
+                       single_file: bool = True) -> DataFrame:
     """Count every space-separated token of the tweet text and write one text file.
 
     The file holds one ``word<TAB>count`` line per token; the returned DataFrame reads
-    that file back, so it shows exactly what was written.
+    that file back, so it shows exactly what was written. Counting runs in parallel and
+    only the final write is a single task; for vocabularies too large for one writer,
+    ``single_file=False`` writes one part file per task instead.
     """
     out_path = out_path or f"{run_dir(spark, 'word_count')}/counts"
     counts = ops.word_counts(_tweets(spark, folder), "tweet_text")
-    write_delimited_text(counts, out_path, sep="\t", single_file=True)
+    write_delimited_text(counts, out_path, sep="\t", single_file=single_file)
     return read_word_count_text(spark, out_path)
 
 

@@ -90,7 +90,7 @@ def assert_same_rows_in_spark(spark, actual, folder, sql, columns, digits=6):
     """Multiset equality checked inside Spark, for results too large to collect."""
     from pyspark.sql import functions as F
 
-    table = duck(folder).execute(sql).to_arrow_table()
+    table = duck(folder).sql(sql).to_arrow_table()
     types = dict(actual.select(*columns).dtypes)
     expected = spark.createDataFrame(table).select(*[F.col(c).cast(types[c]) for c in columns])
 

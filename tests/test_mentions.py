@@ -88,3 +88,19 @@ def test_top_k_ties_go_to_smaller_code(spark):
         Row(code="C", country="c", mentions=9), Row(code="D", country="d", mentions=1)])
     got = ops.top_k(counts, 3, [ops.F.col("mentions").desc(), ops.F.col("code")]).collect()
     assert [(r["rank"], r["code"]) for r in got] == [(1, "C"), (2, "A"), (3, "B")]
+
+
+def test_word_count_writes_one_text_file(spark, odd, scratch):
+    import glob
+    out = f"{scratch}/wc"
+    got = {r["word"]: r["count"] for r in plan.word_count_to_text(spark, odd, out).collect()}
+    parts = [p for p in glob.glob(f"{out}/part-*") if not p.endswith(".crc")]
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8", newline="") as f:
+        lines = f.read().split("\n")
+    assert lines[-1] == ""
+    written = {}
+    for line in lines[:-1]:
+        word, _, count = line.rpartition("\t")
+        written[word] = int(count)
+    assert written == got and sum(written.values()) > 0
