@@ -6,15 +6,20 @@ after the last committed micro-batch, and a micro-batch that was running when th
 died is replayed with the same input and the same batch id.
 
 Window results are handed to a sink per trigger (update mode): each trigger writes the
-windows it changed into a folder named after its batch id, overwriting that folder on a
-replay, and the current value of a window is its row from the highest batch id. Decoded
-records go to Spark's file sink, whose commit log makes appends exactly-once.
+windows it changed into a new attempt folder under its batch id and commits it with a
+marker file. A replayed batch recomputes the same rows, so once one attempt of a batch is
+committed a replay writes nothing; readers take one committed attempt per batch and the
+current value of a window is its row from the highest batch id. Nothing is deleted.
+Decoded records go to Spark's file sink, whose commit log makes appends exactly-once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import sensors
 from quarry.sources.tables import SENSOR_FEED
@@ -39,17 +44,57 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+_COMMITTED = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_attempts(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """One committed attempt folder per batch id of a versioned sink."""
+    jvm, root, fs = _fs(spark, out_dir)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not name.startswith("batch_id="):
+            continue
+        for attempt in sorted(fs.listStatus(batch.getPath()), key=lambda st: st.getPath().getName()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), _COMMITTED)):
+                found[int(name.split("=", 1)[1])] = attempt.getPath().toString()
+                break
+    return found
+
+
 def _versioned_sink(out_dir: str):
-    """foreachBatch sink writing each trigger's updated rows to ``batch_id=<n>`` (idempotent)."""
+    """foreachBatch sink writing each trigger's updated rows under ``batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        jvm, target, fs = _fs(spark, f"{out_dir}/batch_id={batch_id}")
+        if fs.exists(target):
+            for attempt in fs.listStatus(target):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), _COMMITTED)):
+                    return
+        path = f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, _COMMITTED)).close()
     return write
 
 
-def latest_versions(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema) -> DataFrame:
     """Current rows of a versioned sink: for each key, the row of the highest batch id."""
-    versions = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch_id=*")
-    cols = [c for c in versions.columns if c != "batch_id"]
+    attempts = _committed_attempts(spark, out_dir)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    versions = None
+    for batch_id, path in attempts.items():
+        part = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id))
+        versions = part if versions is None else versions.unionByName(part)
+    cols = schema.fieldNames()
     best = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("v"))
     return best.select(*keys, "v.*").select(*cols)
@@ -95,11 +140,21 @@ def start_record_ingest(spark: SparkSession, source: str, table: str, checkpoint
     return _run(writer, checkpoint, available_now, trigger)
 
 
+_WINDOW_KEYS = [T.StructField("station", T.StringType()), T.StructField("window_start", T.TimestampType()),
+                T.StructField("window_end", T.TimestampType())]
+WINDOW_STATS = T.StructType(_WINDOW_KEYS + [
+    T.StructField("readings", T.LongType()), T.StructField("min_dir", T.IntegerType()),
+    T.StructField("max_dir", T.IntegerType())])
+WINDOW_VALUES = T.StructType(_WINDOW_KEYS + [
+    T.StructField("readings", T.ArrayType(T.StructType([
+        T.StructField("event_ts", T.TimestampType()), T.StructField("dir", T.IntegerType())])))])
+
+
 def window_stats_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark, out_dir, ["station", "window_start"]).select(
-        "station", "window_start", "window_end", "readings", "min_dir", "max_dir")
+    """Current statistics of every window written by ``start_window_stats``."""
+    return latest_versions(spark, out_dir, ["station", "window_start"], WINDOW_STATS)
 
 
 def window_values_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark, out_dir, ["station", "window_start"]).select(
-        "station", "window_start", "window_end", "readings")
+    """Current readings of every window written by ``start_window_values``."""
+    return latest_versions(spark, out_dir, ["station", "window_start"], WINDOW_VALUES)
