@@ -17,14 +17,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
      .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             header: bool = True) -> DataFrame:
     """CSV read with declared names and types; an empty field is null and NaN stays NaN.
 
-    Declaring the schema avoids the extra pass that type inference makes over the data.
+    Declaring the schema avoids the extra pass that type inference makes over the data;
+    without one, types are inferred from the files (one more full read).
     """
-    return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
-            .option("nullValue", "").option("nanValue", "NaN")
-            .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    reader = spark.read.option("header", header).option("nullValue", "").option("nanValue", "NaN")
+    reader = reader.option("timestampFormat", TIMESTAMP_FORMAT)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def nan_count(df: DataFrame) -> F.Column:
