@@ -115,3 +115,17 @@ def test_stream_equals_batch_on_feed(spark, odd, scratch):
     got = plan.stream_window_values(spark, odd, f"{scratch}/w")
     assert_same_rows(got, want.collect(), ["station", "window_start", "window_end", "readings"])
     assert got.filter(F.size("readings") == 0).count() == 0
+
+
+def test_watermark_drops_only_lines_behind_it(spark, scratch):
+    landing, out, ck = (f"{scratch}/{n}" for n in ("landing", "out", "ck"))
+    _land(spark, landing, ["1419408100\t0R1,Dm=100D", "1419408200\t0R1,Dm=200D"], "s1", 0)
+    q = sensor_stream.start_window_stats(spark, landing, out, ck, watermark="30 seconds")
+    q.awaitTermination()
+    # One line 10 s behind the newest reading (kept) and one 150 s behind it (dropped).
+    _land(spark, landing, ["1419408190\t0R1,Dm=190D", "1419408050\t0R1,Dm=50D"], "s1", 10)
+    sensor_stream.start_window_stats(spark, landing, out, ck, watermark="30 seconds").awaitTermination()
+    got = {r["window_start"].timestamp(): (r["readings"], r["min_dir"]) for r in
+           sensor_stream.window_stats_table(spark, out).collect()}
+    assert got[1419408185] == (1, 190) and got[1419408190] == (1, 190)
+    assert 1419408050 not in got and 1419408045 not in got
