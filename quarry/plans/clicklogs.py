@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import clicks as ops
 from quarry.session import shared_dir
