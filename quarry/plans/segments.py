@@ -11,7 +11,12 @@ from quarry.plans import clicklogs
 SEED = 1
 
 
-def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[DataFrame, dict, cluster.Fit]:
+PLAYER_FEATURES = ["total_clicks", "total_hits", "total_spent"]
+
+
+def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[list, dict, cluster.Fit, DataFrame]:
+    """Standardise, fit and size the clusters; returns the cluster rows, the moments, the
+    fit and the (uncached) standardised rows."""
     z, mom = features.standardize(rows, cols, keep=["user_id"])
     cached, view, _ = cluster.cache_compact(z)
     try:
@@ -19,14 +24,17 @@ def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[DataFrame, dict,
         table = cluster.cluster_table(view, cols, fit).collect()
     finally:
         cached.unpersist()
-    return table, mom, fit
+    return table, mom, fit, z
+
+
+def _players(spark: SparkSession, folder: str) -> DataFrame:
+    return clicklogs.user_click_features(spark, folder).filter(F.col("total_spent").isNotNull())
 
 
 def user_segments(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Three player segments by clicks, hits and spend, with centres in original units."""
-    cols = ["total_clicks", "total_hits", "total_spent"]
-    rows = clicklogs.user_click_features(spark, folder).filter(F.col("total_spent").isNotNull())
-    table, mom, _ = _segment(rows, cols, k)
+    cols = PLAYER_FEATURES
+    table, mom, _, _ = _segment(_players(spark, folder), cols, k)
 
     def unscale(row, c):
         m, s = mom[c]
@@ -41,6 +49,13 @@ def ad_revenue_segments(spark: SparkSession, folder: str, k: int = 2) -> DataFra
     """Two user groups by ad clicks and revenue, with standardised centres."""
     cols = ["total_ad_clicks", "revenue"]
     rows = clicklogs.user_ad_revenue(spark, folder)
-    table, _, _ = _segment(rows, cols, k)
+    table, _, _, _ = _segment(rows, cols, k)
     out = [(r["cluster"], float(r[cols[0]]), float(r[cols[1]]), r["size"]) for r in table]
     return spark.createDataFrame(out, "cluster int, ad_clicks double, revenue double, size bigint")
+
+
+def user_segment_members(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Each player's segment (numbered as in ``user_segments``) and standardised distance
+    to its centre; the assignment is one pass over the players with the centres inlined."""
+    _, _, fit, z = _segment(_players(spark, folder), PLAYER_FEATURES, k)
+    return cluster.assign(z, PLAYER_FEATURES, fit.centres, keep=["user_id"])

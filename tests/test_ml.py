@@ -175,3 +175,12 @@ def test_ad_revenue_segments_laws(spark, sf001):
     rows = clicklogs.user_ad_revenue(spark, sf001).collect()
     assert sum(r["size"] for r in out) == len(rows)
     assert out[0]["ad_clicks"] <= out[1]["ad_clicks"]
+
+
+def test_user_segment_members_agree_with_segments(spark, sf001):
+    seg = {r["cluster"]: r["size"] for r in segments.user_segments(spark, sf001).collect()}
+    members = segments.user_segment_members(spark, sf001)
+    sizes = {r["cluster"]: r["n"] for r in members.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
+    assert sizes == {c: n for c, n in seg.items() if n}
+    assert members.select("user_id").distinct().count() == members.count()
+    assert members.filter(F.col("distance") < 0).count() == 0
