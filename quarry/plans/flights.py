@@ -17,18 +17,20 @@ from quarry.sources.tables import read_table
 NO_INFO = {"city": "NA", "code": "NA"}
 
 
-def flight_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """One edge per distinct leg with a destination: ``(leg_id, src, dst, flight)``.
+def flight_edges(spark: SparkSession, folder: str,
+                 cols: tuple[str, ...] = ("src", "dst", "flight")) -> DataFrame:
+    """One edge per distinct leg with a destination: ``(leg_id, *cols)``.
 
     Copies of a leg are identical, so ``distinct`` over the kept columns keeps one row
-    per leg as a hash aggregate.
+    per leg as a hash aggregate. Jobs name only the columns they use, because columns
+    under a ``distinct`` cannot be pruned from the scan afterwards.
     """
     legs = read_table(spark, folder, "flights").filter(F.col("dst").isNotNull())
-    return legs.select("leg_id", "src", "dst", "flight").distinct()
+    return legs.select("leg_id", *cols).distinct()
 
 
 def flight_graph(spark: SparkSession, folder: str) -> g.Graph:
-    edges = flight_edges(spark, folder)
+    edges = flight_edges(spark, folder, ("src", "dst"))
     airports = read_table(spark, folder, "airports").select(F.col("airport_id").alias("id"), "name")
     return g.Graph(g.with_missing_endpoints(airports, edges), edges)
 
@@ -52,28 +54,28 @@ def flight_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Legs leaving each airport."""
-    return g.out_degrees(flight_edges(spark, folder)).withColumnRenamed("id", "airport_id")
+    return g.out_degrees(flight_edges(spark, folder, ("src",))).withColumnRenamed("id", "airport_id")
 
 
 def airport_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Legs arriving at each airport."""
-    return g.in_degrees(flight_edges(spark, folder)).withColumnRenamed("id", "airport_id")
+    return g.in_degrees(flight_edges(spark, folder, ("dst",))).withColumnRenamed("id", "airport_id")
 
 
 def airport_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Legs touching each airport; a self-loop adds 2."""
-    return g.degrees(flight_edges(spark, folder)).withColumnRenamed("id", "airport_id")
+    return g.degrees(flight_edges(spark, folder, ("src", "dst"))).withColumnRenamed("id", "airport_id")
 
 
 def airport_degree_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Most arriving, most leaving, most overall and least connected airport."""
-    out = g.degree_extremes(g.degree_table(flight_edges(spark, folder)))
+    out = g.degree_extremes(g.degree_table(flight_edges(spark, folder, ("src", "dst"))))
     return out.select("measure", F.col("id").alias("airport_id"), F.col("degree").cast("long"))
 
 
 def airport_degree_bins(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
     """Airport degrees in ``bins`` equal-width bins."""
-    out = g.degree_bins(g.degrees(flight_edges(spark, folder)), "degree", bins)
+    out = g.degree_bins(g.degrees(flight_edges(spark, folder, ("src", "dst"))), "degree", bins)
     return out.withColumnRenamed("count", "airports")
 
 
