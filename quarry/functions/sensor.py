@@ -40,28 +40,37 @@ def wind_direction(line: Column | str) -> Column:
 
 def line_parts(line: Column | str) -> Column:
     """Struct ``(ok, epoch, record_type, fields)`` of a feed line; ``ok`` is false when the
-    line does not have the record shape."""
+    line does not have the record shape.
+
+    One regex validates the line; the parts are then cut with string functions, since a
+    valid line has the epoch before its first tab and the record type up to the first
+    comma after it.
+    """
     line = _c(line)
-    rest = F.regexp_extract(line, LINE_PATTERN, 3)
+    rest = F.substring(line, F.instr(line, "\t") + 1, F.lit(1 << 30))
+    fields = F.substring(rest, F.instr(rest, ",") + 1, F.lit(1 << 30))
     return F.struct(
         line.rlike(LINE_PATTERN).alias("ok"),
-        F.regexp_extract(line, LINE_PATTERN, 1).try_cast("long").alias("epoch"),
-        F.regexp_extract(line, LINE_PATTERN, 2).alias("record_type"),
-        F.when(rest == "", F.array().cast("array<string>"))
-        .otherwise(F.split(F.substring(rest, 2, 1 << 30), ",", -1)).alias("fields"))
+        F.substring_index(line, "\t", 1).try_cast("long").alias("epoch"),
+        F.substring_index(rest, ",", 1).alias("record_type"),
+        F.when(F.instr(rest, ",") == 0, F.array().cast("array<string>"))
+        .otherwise(F.split(fields, ",", -1)).alias("fields"))
 
 
 def field_ok(field: Column) -> Column:
+    """True when a field has the ``<key>=<number><unit>`` shape."""
     return field.rlike(FIELD_PATTERN)
 
 
+# A valid field is a two-character key, '=', the number and one unit character, so its
+# parts sit at fixed places.
 def field_key(field: Column) -> Column:
-    return F.regexp_extract(field, FIELD_PATTERN, 1)
+    return F.substring(field, 1, 2)
 
 
 def field_value(field: Column) -> Column:
-    return F.regexp_extract(field, FIELD_PATTERN, 2).cast("double")
+    return F.substring(field, F.lit(4), F.length(field) - 4).cast("double")
 
 
 def field_unit(field: Column) -> Column:
-    return F.regexp_extract(field, FIELD_PATTERN, 3)
+    return F.substring(field, -1, 1)
