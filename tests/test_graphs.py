@@ -115,3 +115,23 @@ def test_missing_endpoints_become_vertices(spark):
     e = spark.createDataFrame([Row(src=1, dst=9)])
     got = {r["id"]: r["name"] for r in g.with_missing_endpoints(v, e).collect()}
     assert got == {1: "a", 9: None}
+
+
+def test_place_ids_out_of_range_fail(spark, scratch):
+    from quarry.sources.tables import GEO_PLACES
+    rows = [("country", 1, "Aland", "ALA", None, 1), ("metro", -5, "Bad", None, 10, 1)]
+    spark.createDataFrame(rows, GEO_PLACES).write.parquet(f"{scratch}/geo_places.parquet")
+    with pytest.raises(Exception):
+        places.place_graph(spark, scratch).vertices.collect()
+
+
+def test_missing_parents_become_vertices(spark, scratch):
+    from quarry.sources.tables import GEO_PLACES
+    rows = [("metro", 1, "M", None, 10, 7), ("metro", 1, "M", None, 10, 7), ("country", 3, "C", "CCC", None, 9)]
+    spark.createDataFrame(rows, GEO_PLACES).write.parquet(f"{scratch}/geo_places.parquet")
+    graph = places.place_graph(spark, scratch)
+    kinds = sorted((r["vertex_id"], r["kind"], r["name"]) for r in graph.vertices.collect())
+    span = places.ID_SPAN
+    assert kinds == [(1, "metro", "M"), (span + 3, "country", "C"), (span + 7, "country", None),
+                     (2 * span + 9, "continent", None)]
+    assert sorted((r["src"], r["dst"]) for r in graph.edges.collect()) == [(1, span + 7), (span + 3, 2 * span + 9)]
