@@ -9,7 +9,9 @@ Window results are handed to a sink per trigger (update mode): each trigger writ
 windows it changed into a new attempt folder under its batch id and commits it with a
 marker file. A replayed batch recomputes the same rows, so once one attempt of a batch is
 committed a replay writes nothing; readers take one committed attempt per batch and the
-current value of a window is its row from the highest batch id. Nothing is deleted.
+current value of a window is its row from the highest batch id. Nothing is deleted; a
+long-running stream gathers one small folder per trigger, so readers of many triggers
+should store ``window_stats_table`` as a compacted table now and then and read that.
 Decoded records go to Spark's file sink, whose commit log makes appends exactly-once.
 """
 
@@ -90,14 +92,14 @@ def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema)
     attempts = _committed_attempts(spark, out_dir)
     if not attempts:
         return spark.createDataFrame([], schema)
-    versions = None
-    for batch_id, path in attempts.items():
-        part = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id))
-        versions = part if versions is None else versions.unionByName(part)
+    # One read of all committed attempt folders; batch_id (and attempt) come from the
+    # folder names by partition discovery.
+    versions = spark.read.option("basePath", out_dir).parquet(*attempts.values())
     cols = schema.fieldNames()
     best = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("v"))
-    return best.select(*keys, "v.*").select(*cols)
+    out = best.select(*keys, "v.*")
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def _run(query_writer, checkpoint: str, available_now: bool, trigger: str | None):

@@ -98,7 +98,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     # A late line for an old window, a repeat, and a new station arrive before the restart.
     _land(spark, landing, SAMPLE[3:] + [SAMPLE[0], "1419408001\t0R1,Dm=010D"], "s1", 100)
     _land(spark, landing, SAMPLE, "s2", 200)
-    sensor_stream.start_window_stats(spark, landing, out, ck).awaitTermination()
+    sensor_stream.start_window_stats(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
     sensor_stream.start_record_ingest(spark, landing, table, tck).awaitTermination()
     sensor_stream.start_window_stats(spark, landing, out, ck).awaitTermination()
     feed = spark.read.schema(SENSOR_FEED).parquet(landing)
