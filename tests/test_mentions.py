@@ -36,6 +36,7 @@ def _dict(spark, pairs):
 
 
 def test_exact_tokens_only(spark):
+    # Made-up tweet lines and country names for the test.
     docs = _docs(spark, [
         "Valmora valmora VALMORA Valmora! #Valmora  Valmora",
         "\tValmora Mar Azul\nValmora",

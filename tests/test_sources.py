@@ -11,6 +11,7 @@ FIELDS = [("place_id", T.IntegerType()), ("name", T.StringType()), ("population"
 
 def test_commented_lines_by_position(spark, scratch):
     path = f"{scratch}/metros.csv"
+    # A made-up place file with a comment line in the middle and damaged rows.
     with open(path, "w") as f:
         f.write("#place_id,name,population\n1,Alpha,100\n#note in the middle\n2, Beta,\n3\n4,Gamma,x\n")
     got = sorted(tuple(r) for r in read_commented_lines(spark, path, FIELDS).collect())
