@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import clicks as ops
 from quarry.session import shared_dir
@@ -13,6 +15,8 @@ from quarry.sources.tables import SCHEMAS, read_table
 
 # The three logs and the id of one event in each.
 LOG_IDS = {"gameclicks": "click_id", "adclicks": "ad_click_id", "buyclicks": "tx_id"}
+# Event tables are partitioned by the UTC date of the event; copies share it.
+EVENT_DATE = "event_date"
 
 
 def _log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +27,9 @@ def ingest_click_logs(spark: SparkSession, folder: str, tables_dir: str | None =
     """Merge the three logs into tables with one row per event id and report the counts.
 
     ``tables_dir`` defaults to a folder under the shared folder named after the input
-    folder, so running the job again over the same input changes nothing.
+    folder, so running the job again over the same input changes nothing. Tables are
+    partitioned by event date, so a merge compares incoming ids only with the stored ids
+    of the same days.
     """
     if tables_dir is None:
         tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
@@ -33,8 +39,9 @@ def ingest_click_logs(spark: SparkSession, folder: str, tables_dir: str | None =
         log = _log(spark, folder, name)
         rows_read = log.count()
         table = f"{tables_dir}/{name}"
-        merge_events(spark, log, table, id_col)
-        written = read_event_table(spark, table, SCHEMAS[name]).select(id_col).distinct().count()
+        merge_events(spark, log, table, id_col, (EVENT_DATE, F.to_date("ts")), copies_identical=True)
+        stored = read_event_table(spark, table, SCHEMAS[name], (EVENT_DATE, T.DateType()))
+        written = stored.select(id_col).distinct().count()
         report.append((name, rows_read, written))
     return spark.createDataFrame(report, "log string, rows_read bigint, events_written bigint")
 

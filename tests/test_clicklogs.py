@@ -44,9 +44,12 @@ def test_ingest_is_rerunnable(spark, odd, scratch):
     assert_same_rows(first, expected, cols)
     again = plan.ingest_click_logs(spark, odd, f"{scratch}/tables")
     assert_same_rows(again, expected, cols)
+    from pyspark.sql import types as T
+
     from quarry.sources.event_table import read_event_table
     from quarry.sources.tables import SCHEMAS
-    table = read_event_table(spark, f"{scratch}/tables/gameclicks", SCHEMAS["gameclicks"])
+    table = read_event_table(spark, f"{scratch}/tables/gameclicks", SCHEMAS["gameclicks"],
+                             (plan.EVENT_DATE, T.DateType())).drop(plan.EVENT_DATE)
     source = read_table(spark, odd, "gameclicks").distinct()
     assert table.count() == source.count()
     assert table.exceptAll(source).count() == 0 and source.exceptAll(table).count() == 0
@@ -64,6 +67,31 @@ def test_ingest_overlapping_delivery(spark, scratch):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_partitioned_merge_reads_only_incoming_days(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from quarry.sources.event_table import merge_events, read_event_table
+    schema = "click_id bigint, ts string, v string"
+    day1 = spark.createDataFrame([(1, "2026-03-01 10:00:00", "a"), (2, "2026-03-01 11:00:00", "b")], schema)
+    day2 = spark.createDataFrame([(2, "2026-03-01 11:00:00", "b"), (3, "2026-03-02 09:00:00", "c"),
+                                  (3, "2026-03-02 09:00:00", "c")], schema)
+    day1, day2 = (d.withColumn("ts", F.to_timestamp("ts")) for d in (day1, day2))
+    part = ("event_date", F.to_date("ts"))
+    for batch in (day1, day2, day2):
+        merge_events(spark, batch, f"{scratch}/t", "click_id", part, copies_identical=True)
+    stored = read_event_table(spark, f"{scratch}/t", day1.schema, ("event_date", T.DateType()))
+    assert sorted((r["click_id"], str(r["event_date"])) for r in stored.collect()) == [
+        (1, "2026-03-01"), (2, "2026-03-01"), (3, "2026-03-02")]
+    only_day2 = stored.filter(F.col("event_date") == F.lit("2026-03-02").cast("date"))
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        only_day2.explain("formatted")
+    assert "PartitionFilters" in buf.getvalue()
+
+
 def test_preview_rows_come_from_the_table(spark, odd):
     got = plan.click_log_preview(spark, odd, 5)
     cols = got.columns
