@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Resolution of the split hash: a row's position in [0, 1) has this many steps.
-_SPLIT_STEPS = 1 << 40
+# A row's split position is the first 15 hex digits of md5("<seed>:<key>"), a number in
+# [0, 16**15); it is compared with an integer threshold, so any engine with md5 can
+# reproduce the split exactly.
+_SPLIT_DIGITS = 15
+_SPLIT_STEPS = 16 ** _SPLIT_DIGITS
 
 
 def binarize(value: Column, threshold: float) -> Column:
@@ -22,9 +25,14 @@ def feature_array(cols: list[str]) -> Column:
 
 
 def split_position(key: Column, seed: int) -> Column:
-    """A number in [0, 1) fixed by the key and the seed alone, uniform over keys."""
-    h = F.xxhash64(F.lit(seed).cast("long"), key)
-    return F.pmod(h, F.lit(_SPLIT_STEPS)).cast("double") / float(_SPLIT_STEPS)
+    """An integer in [0, 16**15) fixed by the key and the seed alone, uniform over keys."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, _SPLIT_DIGITS), 16, 10).cast("long")
+
+
+def split_threshold(test_fraction: float) -> int:
+    """Positions below this integer go to the test side."""
+    return int(test_fraction * _SPLIT_STEPS)
 
 
 def stable_split(df: DataFrame, key: str, seed: int, test_fraction: float,
@@ -35,7 +43,8 @@ def stable_split(df: DataFrame, key: str, seed: int, test_fraction: float,
     order, so reruns and rescaled clusters give the same split.
     """
     pos = split_position(F.col(key), seed)
-    return df.withColumn(side_col, F.when(pos < F.lit(test_fraction), "test").otherwise("train"))
+    test = pos < F.lit(split_threshold(test_fraction))
+    return df.withColumn(side_col, F.when(test, "test").otherwise("train"))
 
 
 def moments(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:

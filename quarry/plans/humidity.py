@@ -117,3 +117,13 @@ FROM daily_weather"""
 
 ASSEMBLE_FEATURES_SQL = "SELECT number, [" + ", ".join(FEATURES) + "] AS features FROM daily_weather WHERE " + \
     " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)
+
+_COMPLETE_DAILY = " AND ".join(
+    ["number IS NOT NULL", "station IS NOT NULL"]
+    + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES + ["relative_humidity_9am", LABEL_SOURCE]])
+
+STABLE_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT number,
+       CASE WHEN ('0x' || substr(md5('{SEED}:' || number::VARCHAR), 1, 15))::BIGINT
+                 < {features.split_threshold(TEST_FRACTION)} THEN 'test' ELSE 'train' END AS side
+FROM daily_weather WHERE {_COMPLETE_DAILY}"""

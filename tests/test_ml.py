@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, duck_rows
 CASES = [
     (humidity.binarize_humidity_label, humidity.BINARIZE_HUMIDITY_LABEL_SQL, ["number", "value", "label"]),
     (humidity.assemble_features, humidity.ASSEMBLE_FEATURES_SQL, ["number", "features"]),
+    (humidity.stable_train_test_split, humidity.STABLE_TRAIN_TEST_SPLIT_SQL, ["number", "side"]),
 ]
 
 
