@@ -74,3 +74,17 @@ def windy_dry_clusters_k20(spark: SparkSession, folder: str) -> DataFrame:
     """With twenty regimes, those of high wind speed and low humidity (fire weather)."""
     prof = weather_cluster_profiles(spark, folder, 20)
     return prof.filter("windy_dry").select("cluster", "avg_wind_speed", "relative_humidity", "size")
+
+
+# DuckDB statement stating the standard scores over the raw table, for tests.
+_KEPT = ["row_id", "station", *FEATURES, "min_wind_direction", "min_wind_speed"]
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" + ("" if c in ("row_id", "station") else f" AND NOT isnan({c})")
+                         for c in _KEPT)
+_MOMENTS = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in FEATURES)
+_SCORES = ", ".join(f"CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+                    for c in FEATURES)
+
+STANDARDIZE_WEATHER_FEATURES_SQL = f"""
+WITH r AS (SELECT * FROM minute_weather WHERE row_id % 10 = 0 AND {_COMPLETE}),
+     m AS (SELECT {_MOMENTS} FROM r)
+SELECT row_id, {_SCORES} FROM r, m"""

@@ -13,6 +13,8 @@ CASES = [
     (humidity.binarize_humidity_label, humidity.BINARIZE_HUMIDITY_LABEL_SQL, ["number", "value", "label"]),
     (humidity.assemble_features, humidity.ASSEMBLE_FEATURES_SQL, ["number", "features"]),
     (humidity.stable_train_test_split, humidity.STABLE_TRAIN_TEST_SPLIT_SQL, ["number", "side"]),
+    (weather_clusters.standardize_weather_features, weather_clusters.STANDARDIZE_WEATHER_FEATURES_SQL,
+     ["row_id", *weather_clusters.FEATURES]),
 ]
 
 
