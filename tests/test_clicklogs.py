@@ -108,8 +108,21 @@ def test_skew_split_join_matches_plain_join(spark):
     right = [Row(user_id=1, ad_click_id=i) for i in range(25)]
     right += [Row(user_id=2, ad_click_id=100)] + [Row(user_id=5, ad_click_id=300)]
     ldf, rdf = spark.createDataFrame(left), spark.createDataFrame(right)
-    got = skew_split_join(ldf, rdf, "user_id", "click_id", pairs_per_task=50)
     want = ldf.join(rdf, "user_id")
     cols = ["user_id", "click_id", "ad_click_id"]
-    assert_same_rows(got, want, cols)
-    assert got.count() == 60 * 25 + 3
+    for right_id in (None, "ad_click_id"):
+        got = skew_split_join(ldf, rdf, "user_id", "click_id", pairs_per_task=50, right_row_id=right_id,
+                              broadcast_rows=0)
+        assert_same_rows(got, want, cols)
+        assert got.count() == 60 * 25 + 3
+
+
+def test_grid_split_for_a_key_hot_on_both_sides(spark):
+    left = spark.range(0, 400).selectExpr("7L AS user_id", "id AS click_id")
+    right = spark.range(0, 300).selectExpr("7L AS user_id", "id + 1000 AS ad_click_id")
+    got = skew_split_join(left, right, "user_id", "click_id", pairs_per_task=1000, right_row_id="ad_click_id",
+                          broadcast_rows=0)
+    assert got.count() == 400 * 300
+    small = skew_split_join(left, right, "user_id", "click_id", right_row_id="ad_click_id")
+    assert small.count() == 400 * 300
+    assert got.select("click_id", "ad_click_id").distinct().count() == 400 * 300
