@@ -1,4 +1,4 @@
-"""Decision-tree classification with MLlib and the metrics that judge it."""
+"""Decision-tree classification with MLlib and the metrics that score it."""
 
 from __future__ import annotations
 
