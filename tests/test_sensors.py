@@ -129,3 +129,11 @@ def test_watermark_drops_only_lines_behind_it(spark, scratch):
            sensor_stream.window_stats_table(spark, out).collect()}
     assert got[1419408185] == (1, 190) and got[1419408190] == (1, 190)
     assert 1419408050 not in got and 1419408045 not in got
+
+
+def test_repeated_key_in_a_line(spark):
+    # A made-up line carrying the same key twice.
+    feed = _feed(spark, ["1419408015\t0R1,Dm=010D,Sm=1.0M,Dm=020D"])
+    assert [r["dir"] for r in ops.wind_direction_rows(feed).collect()] == [10]
+    got = sorted((r["field_pos"], r["key"], r["value"]) for r in ops.decode_records(feed).collect())
+    assert got == [(1, "Dm", 10.0), (2, "Sm", 1.0), (3, "Dm", 20.0)]
