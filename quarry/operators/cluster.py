@@ -22,6 +22,10 @@ MAX_CENTRES = 10_000
 # Rows per partition of cached fitting input: each k-means iteration is one job with a
 # task per partition, so small inputs use few tasks and large ones keep their parallelism.
 ROWS_PER_PARTITION = 250_000
+# Inputs with more rows than this share one cached copy of their assembled vectors across
+# concurrent fits; below it each fit lets MLlib cache its own (faster per iteration, and
+# the copies are small).
+SHARED_VECTOR_ROWS = 1_000_000
 # Seeded starts per fit. One k-means|| start can settle in a local optimum well above
 # the best attainable cost; the best of eight stays within a few percent of it.
 DEFAULT_STARTS = 8
@@ -39,13 +43,15 @@ def _vectors(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_iter: int = 50,
-               starts: int = 1, init_steps: int = 2) -> Fit:
+               starts: int = 1, init_steps: int = 2, vectors: DataFrame | None = None) -> Fit:
     """Fit k-means on complete rows; with ``starts`` > 1 keep the best of several seeds.
 
     Starts run concurrently as separate Spark jobs and are compared by MLlib's training
-    cost; the returned cost is recomputed exactly for the chosen centres.
+    cost; the returned cost is recomputed exactly for the chosen centres. ``vectors``
+    (from ``shared_vectors``) is a cached frame of the assembled input that all starts
+    read, instead of each fit caching its own copy.
     """
-    vec = _vectors(df.select(*features), features)
+    vec = vectors if vectors is not None else _vectors(df.select(*features), features)
 
     def one(i: int):
         return KMeans(k=k, seed=seed + i, maxIter=max_iter, initSteps=init_steps,
@@ -71,6 +77,16 @@ def cache_compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     return cached, view, n
 
 
+def shared_vectors(df: DataFrame, features: list[str], rows: int) -> DataFrame | None:
+    """A cached frame of assembled vectors for inputs above ``SHARED_VECTOR_ROWS`` rows,
+    else None; unpersist it when the fits are done."""
+    if rows <= SHARED_VECTOR_ROWS:
+        return None
+    vec = _vectors(df.select(*features), features).select("_features").persist()
+    vec.count()
+    return vec
+
+
 def _centre_structs(centres: list[tuple[float, ...]]) -> Column:
     if len(centres) > MAX_CENTRES:
         raise ValueError(f"at most {MAX_CENTRES} centres can be inlined")
@@ -123,11 +139,14 @@ def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, para
     Fits run concurrently as separate Spark jobs on cached rows, so small fits that are
     dominated by job latency overlap instead of queueing.
     """
-    cached, rows, _ = cache_compact(df.select(*features))
+    cached, rows, n = cache_compact(df.select(*features))
+    vec = shared_vectors(rows, features, n)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             costs = list(pool.map(
-                lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts, init_steps).cost, ks))
+                lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts, init_steps, vec).cost, ks))
     finally:
+        if vec is not None:
+            vec.unpersist()
         cached.unpersist()
     return list(zip(ks, costs))

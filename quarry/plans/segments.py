@@ -18,11 +18,14 @@ def _segment(rows: DataFrame, cols: list[str], k: int) -> tuple[list, dict, clus
     """Standardise, fit and size the clusters; returns the cluster rows, the moments, the
     fit and the (uncached) standardised rows."""
     z, mom = features.standardize(rows, cols, keep=["user_id"])
-    cached, view, _ = cluster.cache_compact(z)
+    cached, view, n = cluster.cache_compact(z)
+    vec = cluster.shared_vectors(view, cols, n)
     try:
-        fit = cluster.fit_kmeans(view, cols, k, SEED, starts=cluster.DEFAULT_STARTS)
+        fit = cluster.fit_kmeans(view, cols, k, SEED, starts=cluster.DEFAULT_STARTS, vectors=vec)
         table = cluster.cluster_table(view, cols, fit).collect()
     finally:
+        if vec is not None:
+            vec.unpersist()
         cached.unpersist()
     return table, mom, fit, z
 

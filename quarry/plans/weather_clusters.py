@@ -33,12 +33,15 @@ def weather_regime_clusters(spark: SparkSession, folder: str, k: int = 12,
                             starts: int = cluster.DEFAULT_STARTS) -> DataFrame:
     """Twelve weather regimes: numbered standardised centres and their sizes."""
     z, _ = standardized_rows(spark, folder)
-    cached, rows, _ = cluster.cache_compact(z)
+    cached, rows, n = cluster.cache_compact(z)
+    vec = cluster.shared_vectors(rows, FEATURES, n)
     try:
-        fit = cluster.fit_kmeans(rows, FEATURES, k, SEED, starts=starts)
+        fit = cluster.fit_kmeans(rows, FEATURES, k, SEED, starts=starts, vectors=vec)
         out = cluster.cluster_table(rows, FEATURES, fit)
         table = out.collect()
     finally:
+        if vec is not None:
+            vec.unpersist()
         cached.unpersist()
     return spark.createDataFrame(table, out.schema)
 

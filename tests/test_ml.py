@@ -187,3 +187,17 @@ def test_user_segment_members_agree_with_segments(spark, sf001):
     assert sizes == {c: n for c, n in seg.items() if n}
     assert members.select("user_id").distinct().count() == members.count()
     assert members.filter(F.col("distance") < 0).count() == 0
+
+
+def test_shared_vectors_give_the_same_fit(spark, monkeypatch):
+    df, _ = _blobs(spark)
+    own = cluster.fit_kmeans(df, ["a", "b"], 3, seed=1, starts=2)
+    monkeypatch.setattr(cluster, "SHARED_VECTOR_ROWS", 10)
+    vec = cluster.shared_vectors(df, ["a", "b"], df.count())
+    try:
+        assert vec is not None and vec.storageLevel.useMemory
+        shared = cluster.fit_kmeans(df, ["a", "b"], 3, seed=1, starts=2, vectors=vec)
+    finally:
+        vec.unpersist()
+    flat = [x for c in shared.centres for x in c]
+    assert flat == pytest.approx([x for c in own.centres for x in c]) and shared.cost == pytest.approx(own.cost)
