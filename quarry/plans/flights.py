@@ -30,9 +30,14 @@ def flight_edges(spark: SparkSession, folder: str,
 
 
 def flight_graph(spark: SparkSession, folder: str) -> g.Graph:
-    edges = flight_edges(spark, folder, ("src", "dst"))
+    """Airports plus missing leg endpoints as vertices, distinct legs as edges.
+
+    Repeated legs do not change the set of endpoints, so the vertices are found from the
+    raw legs without waiting for the leg deduplication.
+    """
+    legs = read_table(spark, folder, "flights").filter(F.col("dst").isNotNull()).select("src", "dst")
     airports = read_table(spark, folder, "airports").select(F.col("airport_id").alias("id"), "name")
-    return g.Graph(g.with_missing_endpoints(airports, edges), edges)
+    return g.Graph(g.with_missing_endpoints(airports, legs), flight_edges(spark, folder, ("src", "dst")))
 
 
 def _info(spark: SparkSession, folder: str) -> DataFrame:
