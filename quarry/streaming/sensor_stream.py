@@ -39,6 +39,19 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def socket_feed(spark: SparkSession, host: str, port: int, station: str) -> DataFrame:
+    """Lines of one station read live from a socket, shaped like the feed table.
+
+    ``received_at`` is the arrival time Spark stamps on each line and ``seq_no`` is null.
+    Spark's socket source keeps no replayable offsets, so a restart cannot recover lines
+    sent while the job was down; land the feed in files where that matters.
+    """
+    lines = (spark.readStream.format("socket").option("host", host).option("port", port)
+             .option("includeTimestamp", True).load())
+    return lines.select(F.lit(None).cast("long").alias("seq_no"), F.col("timestamp").alias("received_at"),
+                        F.lit(station).alias("station"), F.col("value").alias("line"))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -137,3 +137,13 @@ def test_repeated_key_in_a_line(spark):
     assert [r["dir"] for r in ops.wind_direction_rows(feed).collect()] == [10]
     got = sorted((r["field_pos"], r["key"], r["value"]) for r in ops.decode_records(feed).collect())
     assert got == [(1, "Dm", 10.0), (2, "Sm", 1.0), (3, "Dm", 20.0)]
+
+
+def test_socket_feed_has_the_feed_shape(spark):
+    # Building the stream does not connect; nothing is started here.
+    live = sensor_stream.socket_feed(spark, "localhost", 9, "s1")
+    assert live.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in live.schema.fields] == [
+        (f.name, f.dataType.simpleString()) for f in SENSOR_FEED.fields]
+    stats = ops.window_stats(ops.distinct_readings(ops.readings(live)))
+    assert stats.isStreaming and stats.columns == _WIN
