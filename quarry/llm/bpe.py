@@ -14,15 +14,16 @@ import os
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.llm.tables import documents
+from quarry.llm.tables import documents, with_text_columns
 
 WORD_END = "</w>"
 #: Words whose encoding a task remembers; the memory is emptied when it is full.
@@ -130,16 +131,15 @@ class PairEncoder:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each text, its ids as little-endian 32-bit integers, and the decoded text."""
         known = self.known
-        for low in range(0, len(texts), 512):
-            split = [self.words(text) for text in texts[low:low + 512]]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            if not known:
-                known.update({t: (np.array([i], "<u4").tobytes(), t) for t, i in self.special.items()})
-            self.learn({w for own in split for w in own if w not in known})
-            for own in split:
-                pairs = [known[w] for w in own]
-                yield b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])
+        split = [self.words(text) for text in texts]
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        if not known:
+            known.update({t: (np.array([i], "<u4").tobytes(), t) for t, i in self.special.items()})
+        self.learn({w for own in split for w in own if w not in known})
+        for own in split:
+            pairs = [known[w] for w in own]
+            yield b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
@@ -154,24 +154,23 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text")
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["n_tokens", "token_ids", "decoded_text"]
-    kept = docs.drop(*names)
-    schema = kept.schema.add(names[0], "long").add(names[1], "binary").add(names[2], "string")
-    at = kept.columns.index(text_col)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
         encoder = PairEncoder(shared.value)
-        for batch in batches:
-            for low in range(0, len(batch), 1024):
-                part = batch.slice(low, 1024)
-                found = list(encoder.encode([t or "" for t in part.column(at).to_pylist()]))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([len(ids) // 4 for ids, _ in found], pa.int64()),
-                     pa.array([ids for ids, _ in found], pa.binary()),
-                     pa.array([text for _, text in found], pa.string())],
-                    [*part.schema.names, *names])
-
-    return kept.mapInArrow(encode, schema)
+
+        def convert(texts: pa.Array) -> list[pa.Array]:
+            ids, decoded = [], []
+            for low in range(0, len(texts), 512):
+                for own, text in encoder.encode([t or "" for t in texts[low:low + 512].to_pylist()]):
+                    ids.append(own)
+                    decoded.append(text)
+            return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array(decoded, pa.string())]
+
+        return convert
+
+    return with_text_columns(docs, text_col, {
+        "n_tokens": T.LongType(), "token_ids": T.BinaryType(), "decoded_text": T.StringType()}, start)
 
 
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -112,6 +112,12 @@ def passes(policy: str, bits: str = "failed_rules") -> Column:
     return F.col(bits).bitwiseAND(F.lit(mask(policy))) == 0
 
 
+def keep_passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that fail no rule of the policy, with their columns as they are."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return measure(rows).filter(passes(policy)).select("row.*")
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: texts that fail it, and texts kept again without it.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import run_dir
 
@@ -30,6 +33,25 @@ def fold(id_column: str, folds: int) -> F.Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
+def with_text_columns(docs: DataFrame, text_col: str, columns: dict[str, T.DataType],
+                      start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+    """``docs`` with columns computed from its texts, in place of any columns so named.
+
+    ``start`` runs once in each task and returns the function that turns a batch of texts
+    into one Arrow array for each new column.
+    """
+    kept = docs.drop(*columns)
+    schema = T.StructType([*kept.schema.fields, *[T.StructField(n, kind) for n, kind in columns.items()]])
+    at = kept.columns.index(text_col)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = start()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, *convert(batch.column(at))], schema.names)
+
+    return kept.mapInArrow(compute, schema)
+
+
 #: Parts into which the rows of one group are dealt before they get the group's totals.
 SALTS = 1024
 
@@ -45,5 +67,18 @@ def with_group_totals(rows: DataFrame, key: list[str], spread_by: str,
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     parts = rows.groupBy(*key, "_salt").agg(*[first.alias(name) for name, (first, _) in totals.items()])
     groups = parts.groupBy(*key).agg(*[then(name).alias(name) for name, (_, then) in totals.items()])
+    return _join_dealt(rows, parts, key, groups)
+
+
+def with_group_columns(rows: DataFrame, key: list[str], spread_by: str, groups: DataFrame) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row for each value of ``key``.
+
+    Rows of a large group are dealt over many parts, as in ``with_group_totals``.
+    """
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    return _join_dealt(rows, rows.select(*key, "_salt").distinct(), key, groups)
+
+
+def _join_dealt(rows: DataFrame, parts: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
     dealt = parts.select(*key, "_salt").join(groups, key)
     return rows.join(dealt, [*key, "_salt"]).drop("_salt")
