@@ -13,7 +13,7 @@ central partner, and only documents of different components are then paired.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,18 @@ from quarry.llm.tables import documents, stored, with_group_totals
 from quarry.llm.wordhash import WHITE_SPACE, mix, text_slices
 
 #: Most tokens that a document may ask its partners to share.
-MAX_MATCHES = 4
-#: Cost of verifying a candidate, in entries of a token's list.
-VERIFY_COST = 8.0
+MAX_MATCHES = 8
+#: Other documents that are expected to hold a token which no count has found to be frequent.
+CHANCE_PARTNERS = 0.05
 #: Tokens counted together in a task, and frequent tokens sent to all tasks (12 bytes each).
 COUNTED_TOKENS, FREQUENT_TOKENS = 1 << 22, 1 << 20
+#: Size of the filter that spares tasks the hashing of texts without a candidate.
+FILTER_BITS = 1 << 26
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+#: Turns the order of unsigned numbers into that of signed ones.
+_SIGN = np.uint64(1 << 63)
+_LAST = pa.struct([("count", pa.int32()), ("token", pa.int64())])
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -104,18 +109,19 @@ def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def prefix(tokens: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """How many tokens partners must share, and the prefix that this calls for.
+    """How many tokens partners must share, and where the tokens of the prefix are, in order.
 
-    ``counts`` estimates the documents that hold each token.
+    ``counts`` estimates the documents that hold each token. A longer prefix costs entries in
+    the lists of its tokens; each candidate costs moving and comparing a whole set.
     """
     order = np.argsort(counts, kind="stable")
     required = (percent * len(tokens) + 99) // 100
     most = min(MAX_MATCHES, required)
     shortest = len(tokens) - required + 1
-    entries = np.cumsum(counts[order[:shortest + most - 1]], dtype=np.float64)[shortest - 1:]
-    cost = entries * (1 + VERIFY_COST / np.arange(1, most + 1))
-    matches = int(np.argmin(cost)) + 1
-    return matches, tokens[order[:shortest + matches - 1]]
+    partners = np.cumsum(counts[order[:shortest + most - 1]] - 1 + CHANCE_PARTNERS)[shortest - 1:]
+    asked = np.arange(1, most + 1)
+    matches = int(np.argmin(asked + partners + len(tokens) * partners / asked)) + 1
+    return matches, order[:shortest + matches - 1]
 
 
 def _prefixes(rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -124,35 +130,71 @@ def _prefixes(rows: DataFrame, size: int, percent: int) -> DataFrame:
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, n = shared.value
         for batch in batches:
-            sizes, keys, central, matches, prefixes = [], [], [], [], []
+            sizes, keys, central, matches, prefixes, last = [], [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), size):
                 counts = np.ones(len(tokens), np.int32)
                 if len(frequent) and len(tokens):
                     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                     counts = np.where(frequent[at] == tokens, n[at], 1)
-                asked, own = prefix(tokens, counts, percent) if len(tokens) else (0, tokens)
+                asked, own = prefix(tokens, counts, percent) if len(tokens) else (0, np.empty(0, np.int64))
+                last.append({"count": int(counts[own[-1]]), "token": int((tokens[own[-1:]] ^ _SIGN).view(np.int64)[0])} if len(own) else None)
                 sizes.append(len(tokens))
                 keys.append(hashlib.sha256(tokens.tobytes()).digest()[:16])
                 central.append(float(np.mean(counts > 1)) if len(tokens) else 0.0)
                 matches.append(asked)
-                prefixes.append(own)
+                prefixes.append(tokens[own])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(central, pa.float64()), pa.array(matches, pa.int32()), _as_lists(prefixes)],
-                ["id", "n", "set_key", "central", "matches", "prefix"])
+                 pa.array(central, pa.float64()), pa.array(matches, pa.int32()), _as_lists(prefixes), pa.array(last, _LAST)],
+                ["id", "n", "set_key", "central", "matches", "prefix", "last"])
 
-    return rows.mapInArrow(publish, "id long, n long, set_key binary, central double, matches int, prefix array<long>")
+    return rows.mapInArrow(publish, "id long, n long, set_key binary, central double, matches int, "
+                           "prefix array<long>, last struct<count:int,token:long>")
 
 
-def _sizes_fit(n: str, other: str, percent: int) -> Column:
-    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
+def _can_link(one: Callable[[str], Column], other: Callable[[str], Column], percent: int) -> Column:
+    """Whether two documents can be similar enough, going by their sizes and prefixes.
 
+    Of the two, the one whose prefix ends first shares no token of it that is on no list: the
+    other document's prefix would hold it.
+    """
+    usable = (F.when(one("last") < other("last"), one("usable")).when(one("last") > other("last"), other("usable"))
+              .otherwise(F.least(one("usable"), other("usable"))))
+    return (100 + percent) * F.least(usable, one("n"), other("n")) >= percent * (one("n") + other("n"))
+
+
+def _sets_of(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """id and tokens of the rows whose id is among ``ids``, and of a few others.
+
+    Tasks get a bitmap of fixed size with the ids' hashes, so texts need not be joined with
+    ids and stay where they are read.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-def _similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the exact Jaccard similarity as shared and united tokens."""
-    first = sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
-    both = pairs.join(second, "b").join(first, "a")
+    bits = ids.select(slot(ids.columns[0]).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            wanted = (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
+            batch = batch.filter(pa.array(wanted))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), _as_lists(list(shingle_sets(batch.column(1), size)))], ["id", "tokens"])
+
+    return rows.filter("id is not null").select("id", "text", slot("id").alias("slot")).mapInArrow(
+        hashed, "id long, tokens array<long>")
+
+
+def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """``pairs`` (a, b) with the sizes of the intersection and union of their sets."""
+    first = _sets_of(rows, pairs.select("a"), size).withColumnsRenamed({"id": "a", "tokens": "tokens_a"})
+    second = _sets_of(rows, pairs.select("b"), size).withColumnsRenamed({"id": "b", "tokens": "tokens_b"})
+    both = pairs.join(first, "a").join(second, "b")
     return (both.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
             .withColumn("united", F.size("tokens_a") + F.size("tokens_b") - F.col("shared"))
             .drop("tokens_a", "tokens_b"))
@@ -170,38 +212,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with the links of all its texts. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    published = with_group_totals(
-        stored(_prefixes(rows, size, percent), "prefixes").withColumn(
-            "alone", F.when(F.col("n") == 0, F.col("id")).otherwise(F.lit(0))),
-        ["set_key", "alone"], "id", {"twin": (F.min("id"), F.min)})
-    classes = stored(published.select("id", "n", "twin", "central", "matches",
-                                      F.when(F.col("id") == F.col("twin"), F.col("prefix")).alias("prefix")),
-                     "prefixes")
-
-    entries = classes.filter("id = twin and n > 0").select(
-        "id", "n", "matches", "central", F.explode("prefix").alias("token"))
-    shared = entries.groupBy("token").agg(
-        F.count("*").alias("k"), F.max(F.struct("central", -F.col("id"), "n")).alias("lead")).filter("k > 1")
-    entries = stored(entries.join(shared, "token").select(
-        "id", "n", "matches", "token", (-F.col("lead.col2")).alias("lead"), F.col("lead.n").alias("lead_n")),
-        "entries")
-
-    ids = entries.select("id").distinct()
-    texts = rows.withColumnRenamed("id", "text_id").join(ids.hint("shuffle_hash"), F.col("text_id") == ids["id"],
-                                                         "left_semi")
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _as_lists(list(shingle_sets(batch.column(1), size)))], ["id", "tokens"])
-
-    sets = stored(texts.mapInArrow(whole_sets, "id long, tokens array<long>"), "token-sets")
-
-    stars = (entries.filter(F.col("id") != F.col("lead")).filter(_sizes_fit("n", "lead_n", percent))
-             .groupBy("id", "lead").agg(F.count("*").alias("k"))
-             .groupBy("id").agg(F.max(F.struct("k", -F.col("lead"))).alias("best"))
+    published = stored(_prefixes(rows, size, percent), "prefixes")
+    # Texts without shingles stay apart, each under its own id.
+    classes = stored(with_group_totals(
+        published.select("id", "n", "set_key", F.when(F.col("n") == 0, F.col("id")).otherwise(0).alias("alone"))
+        .fillna(0, ["alone"]), ["set_key", "alone"], "id", {"twin": (F.min("id"), F.min)}).select("id", "n", "twin"),
+        "classes")
+    single = classes.filter("id = twin and n > 0").select("id")
+
+    entries = published.select("id", "prefix").join(single, "id").select("id", F.explode("prefix").alias("token"))
+    common = entries.groupBy("token").agg(F.count("*").alias("k")).filter("k > 1").select("token")
+    entries = stored(entries.join(common, "token"), "entries")
+    about = (published.select("id", "n", "matches", "central", "last", F.size("prefix").alias("published"))
+             .join(entries.groupBy("id").agg(F.count("*").alias("listed")), "id")
+             .withColumn("usable", F.col("n") - F.col("published") + F.col("listed")).drop("published", "listed"))
+    entries = stored(entries.join(about, "id"), "entries")
+
+    # The document with most of its tokens in many others leads the list of a token.
+    leads = entries.groupBy("token").agg(F.max(F.struct(
+        "central", (-F.col("id")).alias("order"), "id", "n", "usable", "last", "matches")).alias("lead"))
+    stars = (entries.join(leads, "token").filter("id != lead.id")
+             .filter(_can_link(F.col, lambda name: F.col(f"lead.{name}"), percent))
+             .groupBy("id", F.col("lead.id").alias("star")).agg(
+                 F.count("*").alias("k"), F.min(F.least("matches", "lead.matches")).alias("m"))
+             .filter("2 * k >= m").groupBy("id").agg(F.max(F.struct("k", -F.col("star"))).alias("best"))
              .select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")))
-    stars = stored(_similarity(stars, sets), "links")
+    stars = stored(_compare(stored(stars, "links"), rows, size), "links")
     similar = F.col("shared") * 100 >= F.col("united") * percent
     links = stars.filter(similar).select("a", "b")
     first = components(links)
@@ -209,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distances = stars.select(F.col("a").alias("id"), F.col("b").alias("star"),
                              (1 - F.col("shared") / F.col("united")).alias("distance"))
     placed = stored(
-        entries.select("id", "n", "matches", "token")
+        entries.select("id", "n", "usable", "last", "matches", "token")
         .join(first.withColumnRenamed("node", "id"), "id", "left").join(distances, "id", "left")
         .withColumn("component", F.coalesce("component", "id")), "entries")
     parts = placed.groupBy("token", "component").agg(F.lit(1).alias("one")).drop("one")
@@ -220,11 +256,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = (F.col("star_a") == F.col("star_b")) & (
         F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-9)
     rest = (crossed.join(one, ["token", "component_a"]).join(other, ["token", "component_b"])
-            .filter(_sizes_fit("n_a", "n_b", percent)).filter(~F.coalesce(apart, F.lit(False)))
+            .filter(_can_link(lambda name: F.col(f"{name}_a"), lambda name: F.col(f"{name}_b"), percent)).filter(~F.coalesce(apart, F.lit(False)))
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
             .agg(F.count("*").alias("k"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
             .filter("k >= matches").select("a", "b"))
-    more = stored(_similarity(rest, sets).filter(similar).select("a", "b"), "links")
+    more = stored(_compare(stored(rest, "links"), rows, size).filter(similar).select("a", "b"), "links")
     final = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     return classes.select("id", "n", "twin").join(final, F.col("twin") == F.col("node"), "left").select(
