@@ -12,8 +12,8 @@ import heapq
 import json
 import os
 import re
+import struct
 import unicodedata
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,10 +30,6 @@ WORD_END = "</w>"
 REMEMBERED_WORDS = 300_000
 
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: White space of the vocabulary's normaliser. str.split() also splits at these controls.
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-_CONTROLS = re.compile("[\x1c-\x1f]")
-
 
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else the next one from U+0100."""
@@ -54,35 +50,44 @@ class PairEncoder:
         self.inner = [ids[x] for x in letters]
         self.final = [ids[x + WORD_END] for x in letters]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: Rank and merged symbol by pair; a pair is one number, left symbol * 2**20 + right symbol.
+        self.merges = {(ids[a] << 20) + ids[b]: (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.rules = [(pair >> 20, pair & 0xFFFFF, whole) for pair, (_, whole) in self.merges.items()]
+        self.pairs = np.array(sorted(self.merges))
+        self.ranks = np.array([self.merges[pair][0] for pair in self.pairs.tolist()])
         self.known: dict[str, tuple[bytes, str]] = {}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each word, given as its bytes."""
+        if not words:
+            return []
+        inner, final = self.inner, self.final
         symbols: list[int] = []
         bounds = [0]
         for word in words:
-            symbols += [self.inner[b] for b in word[:-1]]
-            symbols.append(self.final[word[-1]])
+            symbols += [inner[b] for b in word]
+            symbols[-1] = final[word[-1]]
             symbols.append(-1)
             bounds.append(len(symbols))
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         merges = self.merges
-        places: dict[int, list[int]] = defaultdict(list)
-        rules: dict[int, tuple[int, int, int]] = {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if rule := merges.get(pair):
-                places[rule[0]].append(at)
-                rules[rule[0]] = (*pair, rule[1])
-        ranks = list(places)
-        heapq.heapify(ranks)
-        while ranks:
-            rank = heapq.heappop(ranks)
-            left, right, whole = rules[rank]
+
+        # The index: for each rank, its pair and where that pair stands.
+        flat = np.array(symbols)
+        keys = (flat[:-1] << 20) + flat[1:]
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        found = np.flatnonzero((self.pairs[at] == keys) & (flat[:-1] >= 0) & (flat[1:] >= 0))
+        found = found[np.argsort(self.ranks[at[found]], kind="stable")]
+        ranks, edges = np.unique(self.ranks[at[found]], return_index=True)
+        places = {rank: part.tolist() for rank, part in zip(ranks.tolist(), np.split(found, edges[1:]))}
+        active = ranks.tolist()
+        while active:
+            rank = heapq.heappop(active)
             found = places.pop(rank)
             found.sort()
+            left, right, whole = self.rules[rank]
             for k, at in enumerate(found):
                 other = after[at]
                 if symbols[at] != left or symbols[other] != right:
@@ -92,41 +97,41 @@ class PairEncoder:
                 before[following] = at
                 preceding = before[at]
                 lower = False
-                for first, pair in ((preceding, (symbols[preceding], whole)), (at, (whole, symbols[following]))):
-                    if rule := merges.get(pair):
-                        if rule[0] not in places:
-                            heapq.heappush(ranks, rule[0])
-                            rules[rule[0]] = (*pair, rule[1])
-                        places[rule[0]].append(first)
-                        lower |= rule[0] < rank
+                if (old := symbols[preceding]) >= 0 and (rule := merges.get((old << 20) + whole)):
+                    if rule[0] in places:
+                        places[rule[0]].append(preceding)
+                    else:
+                        heapq.heappush(active, rule[0])
+                        places[rule[0]] = [preceding]
+                    lower = rule[0] < rank
+                if (old := symbols[following]) >= 0 and (rule := merges.get((whole << 20) + old)):
+                    if rule[0] in places:
+                        places[rule[0]].append(at)
+                    else:
+                        heapq.heappush(active, rule[0])
+                        places[rule[0]] = [at]
+                    lower |= rule[0] < rank
                 if lower and k + 1 < len(found):
+                    # A pair of lower rank has come up: it goes first, the rest of these wait.
                     if rank not in places:
-                        heapq.heappush(ranks, rank)
-                    places[rank] += found[k + 1:]
+                        heapq.heappush(active, rank)
+                    places[rank] = places.get(rank, []) + found[k + 1:]
                     break
         return [[s for s in symbols[a:b] if s >= 0] for a, b in zip(bounds, bounds[1:])]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode words (texts without white space) and remember the outcome."""
+        """Encode words and remember the outcome."""
         words = list(words)
-        parts = [[p.encode() for p in _PARTS.findall(unicodedata.normalize("NFC", w).replace("Σ", "σ").lower())]
-                 for w in words]
-        distinct = list(dict.fromkeys(p for own in parts for p in own))
-        merged = dict(zip(distinct, self.merge(distinct)))
-        for word, own in zip(words, parts):
-            ids = [i for p in own for i in merged[p]]
-            self.known[word] = (np.array(ids, "<u4").tobytes(), " ".join(self.tokens[i] for i in ids))
+        tokens = self.tokens
+        for word, ids in zip(words, self.merge([w.encode() for w in words])):
+            self.known[word] = (struct.pack(f"<{len(ids)}I", *ids), " ".join([tokens[i] for i in ids]))
 
     def words(self, text: str) -> list[str]:
-        """The white-space separated words of a text, special tokens apart."""
+        """The words of a text, special tokens among them."""
         if self.cut and "<|" in text:
             pieces = self.cut.split(text)
-            return [w for k, piece in enumerate(pieces) for w in ([piece] if k % 2 else self.words_only(piece))]
-        return self.words_only(text)
-
-    @staticmethod
-    def words_only(text: str) -> list[str]:
-        return [w for w in _SPACE.split(text) if w] if _CONTROLS.search(text) else text.split()
+            return [w for k, piece in enumerate(pieces) for w in ([piece] if k % 2 else normal_words(piece))]
+        return normal_words(text)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each text, its ids as little-endian 32-bit integers, and the decoded text."""
@@ -135,11 +140,17 @@ class PairEncoder:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         if not known:
-            known.update({t: (np.array([i], "<u4").tobytes(), t) for t, i in self.special.items()})
-        self.learn({w for own in split for w in own if w not in known})
+            # No word looks like a special token: "<|" and "|>" are words of their own.
+            known.update({t: (struct.pack("<I", i), t) for t, i in self.special.items()})
+        self.learn({w for own in split for w in own}.difference(known))
         for own in split:
             pairs = [known[w] for w in own]
-            yield b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs if p[1]])
+            yield b"".join([ids for ids, _ in pairs]), " ".join([text for _, text in pairs])
+
+
+def normal_words(text: str) -> list[str]:
+    """The words of a text in composed, lower-case letters; runs of other signs are words too."""
+    return _PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
