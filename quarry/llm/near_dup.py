@@ -137,7 +137,8 @@ def _prefixes(rows: DataFrame, size: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                     counts = np.where(frequent[at] == tokens, n[at], 1)
                 asked, own = prefix(tokens, counts, percent) if len(tokens) else (0, np.empty(0, np.int64))
-                last.append({"count": int(counts[own[-1]]), "token": int((tokens[own[-1:]] ^ _SIGN).view(np.int64)[0])} if len(own) else None)
+                last.append({"count": int(counts[own[-1]]), "token": int((tokens[own] ^ _SIGN).view(np.int64)[-1])}
+                            if len(own) else None)
                 sizes.append(len(tokens))
                 keys.append(hashlib.sha256(tokens.tobytes()).digest()[:16])
                 central.append(float(np.mean(counts > 1)) if len(tokens) else 0.0)
@@ -148,8 +149,10 @@ def _prefixes(rows: DataFrame, size: int, percent: int) -> DataFrame:
                  pa.array(central, pa.float64()), pa.array(matches, pa.int32()), _as_lists(prefixes), pa.array(last, _LAST)],
                 ["id", "n", "set_key", "central", "matches", "prefix", "last"])
 
-    return rows.mapInArrow(publish, "id long, n long, set_key binary, central double, matches int, "
-                           "prefix array<long>, last struct<count:int,token:long>")
+    published = stored(rows.mapInArrow(publish, "id long, n long, set_key binary, central double, matches int, "
+                                                "prefix array<long>, last struct<count:int,token:long>"), "prefixes")
+    shared.destroy()
+    return published
 
 
 def _can_link(one: Callable[[str], Column], other: Callable[[str], Column], percent: int) -> Column:
@@ -186,15 +189,17 @@ def _sets_of(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _as_lists(list(shingle_sets(batch.column(1), size)))], ["id", "tokens"])
 
-    return rows.filter("id is not null").select("id", "text", slot("id").alias("slot")).mapInArrow(
-        hashed, "id long, tokens array<long>")
+    sets = stored(rows.filter("id is not null").select("id", "text", slot("id").alias("slot")).mapInArrow(
+        hashed, "id long, tokens array<long>"), "token-sets")
+    shared.destroy()
+    return sets
 
 
 def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """``pairs`` (a, b) with the sizes of the intersection and union of their sets."""
-    first = _sets_of(rows, pairs.select("a"), size).withColumnsRenamed({"id": "a", "tokens": "tokens_a"})
-    second = _sets_of(rows, pairs.select("b"), size).withColumnsRenamed({"id": "b", "tokens": "tokens_b"})
-    both = pairs.join(first, "a").join(second, "b")
+    sets = _sets_of(rows, pairs.select("a").union(pairs.select("b")), size)
+    both = (pairs.join(sets.withColumnsRenamed({"id": "a", "tokens": "tokens_a"}), "a")
+            .join(sets.withColumnsRenamed({"id": "b", "tokens": "tokens_b"}), "b"))
     return (both.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
             .withColumn("united", F.size("tokens_a") + F.size("tokens_b") - F.col("shared"))
             .drop("tokens_a", "tokens_b"))
@@ -212,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with the links of all its texts. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    published = stored(_prefixes(rows, size, percent), "prefixes")
+    published = _prefixes(rows, size, percent)
     # Texts without shingles stay apart, each under its own id.
     classes = stored(with_group_totals(
         published.select("id", "n", "set_key", F.when(F.col("n") == 0, F.col("id")).otherwise(0).alias("alone"))
