@@ -102,8 +102,8 @@ def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
         if total > FREQUENT_TOKENS:
             break
         least = level
-    found = counts.filter(F.floor(F.log2("n") * 4) >= least).toPandas()
-    tokens, n = found["token"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    found = counts.filter(F.floor(F.log2("n") * 4) >= least).toArrow()
+    tokens, n = found["token"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(tokens)
     return tokens[order], np.minimum(n[order], 1 << 30).astype(np.int32)
 
@@ -176,9 +176,9 @@ def _sets_of(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
     bits = ids.select(slot(ids.columns[0]).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toPandas()
+        F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    bitmap[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
