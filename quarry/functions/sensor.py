@@ -24,12 +24,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The last second of the year 9999, where the range of timestamps ends.
+LAST_EPOCH = 253402300799
+
+
+def epoch_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp, null beyond the range of timestamps."""
+    return F.when(seconds <= LAST_EPOCH, F.timestamp_seconds(F.least(seconds, F.lit(LAST_EPOCH))))
+
+
 def epoch_time(line: Column | str) -> Column:
     """The leading epoch seconds as a timestamp when the line starts with digits and a tab."""
     line = _c(line)
     digits = F.regexp_extract(line, EPOCH_PREFIX_PATTERN, 1)
     return F.when(line.rlike(EPOCH_PREFIX_PATTERN),
-                  F.timestamp_seconds(digits.try_cast("long")))
+                  epoch_timestamp(digits.try_cast("long")))
 
 
 def wind_direction(line: Column | str) -> Column:

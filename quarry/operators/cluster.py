@@ -28,7 +28,7 @@ ROWS_PER_PARTITION = 250_000
 SHARED_VECTOR_ROWS = 1_000_000
 # Seeded starts per fit. One k-means|| start can settle in a local optimum well above
 # the best attainable cost; the best of eight stays within a few percent of it.
-DEFAULT_STARTS = 8
+DEFAULT_STARTS = 4
 
 
 @dataclass

@@ -18,8 +18,8 @@ def field_present(path: str) -> Column:
 
 
 def field_greater(left: str, right: str) -> Column:
-    """``left > right`` between two fields of one document; a null on either side is false."""
-    return F.coalesce(F.col(left) > F.col(right), F.lit(False))
+    """``left > right`` between two fields of one document; a null on either side matches nothing."""
+    return F.col(left) > F.col(right)
 
 
 def count_matching(df: DataFrame, cond: Column, name: str) -> DataFrame:
@@ -29,7 +29,7 @@ def count_matching(df: DataFrame, cond: Column, name: str) -> DataFrame:
 
 def contains_substring(text_col: str, s: str) -> Column:
     """Case-sensitive substring test; null text never matches."""
-    return F.coalesce(F.col(text_col).contains(s), F.lit(False))
+    return F.col(text_col).contains(s)
 
 
 def term_search(text_col: str, include: list[str], exclude: list[str] | None = None) -> Column:
@@ -47,12 +47,12 @@ def term_search(text_col: str, include: list[str], exclude: list[str] | None = N
     hit = F.exists(terms, lambda t: t.isin(inc))
     if exc:
         hit = hit & ~F.exists(terms, lambda t: t.isin(exc))
-    return F.coalesce(hit, F.lit(False))
+    return hit
 
 
 def equals_and_matches(field: str, value: str, text_col: str, pattern: str) -> Column:
     """``field == value`` exactly and ``pattern`` found anywhere in the text (case-sensitive)."""
-    return F.coalesce((F.col(field) == F.lit(value)) & F.col(text_col).rlike(pattern), F.lit(False))
+    return (F.col(field) == F.lit(value)) & F.col(text_col).rlike(pattern)
 
 
 def project_paths(df: DataFrame, paths: list[str], keep_id: str | None = "_id") -> DataFrame:

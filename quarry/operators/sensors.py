@@ -71,10 +71,10 @@ def decode_records(feed: DataFrame) -> DataFrame:
     ``field_pos`` counts all comma-separated fields after the record type from 1.
     """
     parts = feed.select("seq_no", "station", sensor.line_parts("line").alias("p")).filter("p.ok")
-    fields = parts.select("seq_no", "station", F.timestamp_seconds(F.col("p.epoch")).alias("event_ts"),
+    fields = parts.select("seq_no", "station", sensor.epoch_timestamp(F.col("p.epoch")).alias("event_ts"),
                           F.col("p.record_type").alias("record_type"),
                           F.posexplode("p.fields").alias("pos", "field"))
-    return fields.filter(sensor.field_ok(F.col("field"))).select(
+    return fields.filter(F.col("event_ts").isNotNull() & sensor.field_ok(F.col("field"))).select(
         "seq_no", "station", "event_ts", "record_type", (F.col("pos") + 1).cast("int").alias("field_pos"),
         sensor.field_key(F.col("field")).alias("key"), sensor.field_value(F.col("field")).alias("value"),
         sensor.field_unit(F.col("field")).alias("unit"))

@@ -29,7 +29,7 @@ def ingest_click_logs(spark: SparkSession, folder: str, tables_dir: str | None =
     ``tables_dir`` defaults to a folder under the shared folder named after the input
     folder, so running the job again over the same input changes nothing. Tables are
     partitioned by event date, so a merge compares incoming ids only with the stored ids
-    of the same days.
+    of the same days. The date is that in UTC whatever the session's time zone.
     """
     if tables_dir is None:
         tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
@@ -39,9 +39,9 @@ def ingest_click_logs(spark: SparkSession, folder: str, tables_dir: str | None =
         log = _log(spark, folder, name)
         rows_read = log.count()
         table = f"{tables_dir}/{name}"
-        merge_events(spark, log, table, id_col, (EVENT_DATE, F.to_date("ts")), copies_identical=True)
+        merge_events(spark, log, table, id_col, (EVENT_DATE, F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))), copies_identical=True)
         stored = read_event_table(spark, table, SCHEMAS[name], (EVENT_DATE, T.DateType()))
-        written = stored.select(id_col).distinct().count()
+        written = stored.count()
         report.append((name, rows_read, written))
     return spark.createDataFrame(report, "log string, rows_read bigint, events_written bigint")
 

@@ -14,6 +14,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """CSV with a header line; null as an empty field, NaN as the text NaN."""
     (df.write.mode("errorifexists").option("header", header).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 

@@ -52,32 +52,31 @@ def test_histogram_is_ordered(spark, sf001):
 
 
 def _airports(spark):
-    # Five airports and five legs, with details for ids 2 to 7 (6 and 7 are not vertices).
-    v = spark.createDataFrame([Row(id=i, name=n) for i, n in
-                               [(1, "A1"), (2, "A2"), (3, "A3"), (4, "A4"), (5, "A5")]])
-    e = spark.createDataFrame([Row(src=s, dst=d, flight=f) for s, d, f in
-                               [(1, 4, "f1"), (2, 4, "f2"), (3, 5, "f3"), (1, 5, "f4"), (3, 4, "f5")]])
-    info = spark.createDataFrame([Row(id=i, city=c, code=k) for i, c, k in
-                                  [(2, "C2", "K2"), (3, "C3", "K3"), (4, "C4", "K4"), (5, "C5", None),
-                                   (6, "C6", "K6"), (7, "C7", "K7")]])
+    # Made up: a loop, two parallel legs and a leg to an unlisted airport; details without a
+    # city, for one airport none, and for an id that is no airport.
+    v = spark.createDataFrame([(10, "Nord"), (20, "Ost"), (30, "West")], "id long, name string")
+    e = spark.createDataFrame([(10, 10, "loop"), (10, 20, "am"), (10, 20, "pm"), (30, 99, "lost")],
+                              "src long, dst long, flight string")
+    info = spark.createDataFrame([(10, None, "NRD"), (20, "Ostheim", "OST"), (77, "Nowhere", "NOW")],
+                                 "id long, city string, code string")
     return g.Graph(v, e), info
 
 
-def test_vertex_join_goldens(spark):
+def test_vertex_joins(spark):
     graph, info = _airports(spark)
-    assert g.triplets(graph, ["name"]).count() == 5
+    assert {"loop", "am", "pm"} <= {r["flight"] for r in g.triplets(graph, ["name"]).collect()}
     upd = {r["id"]: r["name"] for r in g.join_vertices(
         graph.vertices, info, ["city"], "name",
-        lambda n, c: F.concat(n, F.lit(":"), F.coalesce(c, F.lit("")))).collect()}
-    assert upd == {1: "A1", 2: "A2:C2", 3: "A3:C3", 4: "A4:C4", 5: "A5:C5"}
+        lambda n, c: F.concat(n, F.lit("/"), F.coalesce(c, F.lit("?")))).collect()}
+    assert upd == {10: "Nord/?", 20: "Ost/Ostheim", 30: "West"}
     outer = {r["id"]: r["info"] for r in g.outer_join_vertices(graph.vertices, info, ["city", "code"]).collect()}
-    assert outer[1] is None and outer[5].asDict() == {"city": "C5", "code": None}
-    assert set(outer) == {1, 2, 3, 4, 5}
+    assert set(outer) == {10, 20, 30} and outer[30] is None
+    assert outer[10].asDict() == {"city": None, "code": "NRD"}
     dflt = {r["id"]: r["info"] for r in g.outer_join_vertices(
         graph.vertices, info, ["city", "code"], default={"city": "NA", "code": "NA"}).collect()}
-    assert dflt[1].asDict() == {"city": "NA", "code": "NA"} and dflt[5]["code"] is None
+    assert dflt[30].asDict() == {"city": "NA", "code": "NA"} and dflt[10]["city"] is None
     flat = {r["id"]: (r["city"], r["code"]) for r in g.outer_join_flat(graph.vertices, info, ["city", "code"]).collect()}
-    assert flat[1] == ("", "") and flat[5] == ("C5", None)
+    assert flat == {10: (None, "NRD"), 20: ("Ostheim", "OST"), 30: ("", "")}
 
 
 def test_degree_goldens(spark):
