@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from quarry.plans import (clicklogs, flights, humidity, mentions, places, segments, sensors, tweets,
+from quarry.plans import (clicklogs, customers, flights, humidity, mentions, places, segments, sensors, tweets,
                           weather_clusters, weather_files, weather_profile)
 
 _MODULES = [mentions, clicklogs, tweets, weather_profile, weather_files, humidity, weather_clusters,
-            segments, flights, places, sensors]
+            segments, flights, places, sensors, customers]
 
 
 def jobs() -> dict:

@@ -2,8 +2,8 @@
 
 Degrees are aggregations over the edge table: each task counts its own edges per vertex
 before the shuffle, so a hub vertex touching a large share of all edges sends one partial
-count per task, not its edges. Attribute lookups join edges to vertices; the vertex table
-is broadcast only after its size is checked, and otherwise adaptive execution splits the
+count per task, not its edges. Attribute lookups join edges to vertices; the planner
+broadcasts a vertex table of few bytes, and otherwise adaptive execution splits the
 partitions of hub vertices.
 """
 
@@ -14,8 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
-
 
 class Graph(NamedTuple):
     vertices: DataFrame
@@ -123,7 +121,7 @@ def triplets(graph: Graph, attrs: list[str]) -> DataFrame:
     Endpoints missing from the vertex table get null attributes (left joins), so no edge
     is lost.
     """
-    v = bounded_broadcast(graph.vertices.select("id", *attrs))
+    v = graph.vertices.select("id", *attrs)
     src = v.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
     dst = v.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
     return graph.edges.join(src, "src", "left").join(dst, "dst", "left")

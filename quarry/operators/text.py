@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import lines_of, space_tokens
-from quarry.operators.joins import fits_broadcast
 
 
 def text_lines(df: DataFrame, text_col: str, drop_empty: bool = False) -> DataFrame:
@@ -61,21 +60,14 @@ def mention_counts(df: DataFrame, text_col: str, dictionary: DataFrame,
                    entity_col: str = "country", key_col: str = "code") -> DataFrame:
     """``(key, entity, mentions)``: exact-token occurrences of each dictionary entity.
 
-    Empty lines are dropped first. A dictionary proven small is broadcast and tokens are
-    matched before any shuffle, so only matching tokens reach the aggregation. A larger
-    dictionary is joined after the tokens are counted per word, so the join shuffles
-    distinct words rather than every token. Entities never mentioned have no row.
+    Empty lines are dropped first. The planner broadcasts a dictionary of few bytes, so only
+    matching tokens reach the aggregation. Entities never mentioned have no row.
     """
     toks = tokens(text_lines(df, text_col, drop_empty=True))
     dic = dictionary.select(key_col, entity_col)
-    if fits_broadcast(dic):
-        dic = F.broadcast(dic)
-        return (toks.join(dic, toks["word"] == dic[entity_col], "inner")
-                .groupBy(key_col, entity_col)
-                .agg(F.count("*").alias("mentions")))
-    per_word = toks.groupBy("word").agg(F.count("*").alias("mentions"))
-    return (per_word.join(dic, per_word["word"] == dic[entity_col], "inner")
-            .groupBy(key_col, entity_col).agg(F.sum("mentions").alias("mentions")))
+    return (toks.join(dic, toks["word"] == dic[entity_col], "inner")
+            .groupBy(key_col, entity_col)
+            .agg(F.count("*").alias("mentions")))
 
 
 def mention_summary(counts: DataFrame, mentions_col: str = "mentions") -> DataFrame:

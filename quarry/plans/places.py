@@ -15,7 +15,7 @@ from quarry.operators import graph as g
 from quarry.session import run_dir
 from quarry.sources.delimited import read_commented_lines
 from quarry.sources.tables import read_table
-from quarry.sources.text import write_delimited_text
+from quarry.sources.text import read_escaped_text, write_delimited_text
 
 # Field order of the comma-separated place files, cast by position.
 PLACE_FILE_FIELDS = [("place_id", T.IntegerType()), ("name", T.StringType()), ("code", T.StringType()),
@@ -38,9 +38,10 @@ def _kind_number(kind_col: Column) -> Column:
     return expr
 
 
-def _places(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct places; rows equal in (kind, place_id) are copies of one place."""
-    places = read_table(spark, folder, "geo_places").distinct()
+def _places(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+    """Distinct places, or those that satisfy ``only``; rows equal in (kind, place_id) are copies."""
+    places = read_table(spark, folder, "geo_places")
+    places = (places if only is None else places.filter(only)).distinct()
     bad = (F.col("place_id") < 0) | (F.col("place_id") >= ID_SPAN) | _kind_number(F.col("kind")).isNull()
     return places.filter(F.assert_true(~bad, "place id or kind out of range").isNull())
 
@@ -57,10 +58,22 @@ def read_place_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return out
 
 
-def place_graph(spark: SparkSession, folder: str) -> g.Graph:
+def _is_place(vid: int) -> Column:
+    """Condition on place rows that vertex ``vid`` stands for; the scan can apply it."""
+    kinds = {n: kind for kind, n in KIND_NUMBER.items()}
+    return (F.col("kind") == F.lit(kinds.get(vid // ID_SPAN))) & (F.col("place_id") == F.lit(vid % ID_SPAN))
+
+
+def _is_child(vid: int) -> Column:
+    """Condition on the place rows that name vertex ``vid`` as their parent."""
+    parents = {KIND_NUMBER[parent]: child for child, parent in PARENT_KIND.items()}
+    return (F.col("kind") == F.lit(parents.get(vid // ID_SPAN))) & (F.col("parent_id") == F.lit(vid % ID_SPAN))
+
+
+def place_graph(spark: SparkSession, folder: str, only: Column | None = None) -> g.Graph:
     """Vertices ``(vertex_id, kind, place_id, name, population, code)`` and edges
-    ``(src, dst, relation)`` of the full place graph."""
-    places = _places(spark, folder)
+    ``(src, dst, relation)`` of the full place graph, or of the place rows that satisfy ``only``."""
+    places = _places(spark, folder, only)
     listed = places.select(
         (_kind_number(F.col("kind")) * ID_SPAN + F.col("place_id").cast("long")).alias("vertex_id"),
         "kind", "place_id", "name", "population", "code")
@@ -119,17 +132,17 @@ def place_graph_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_out_neighbors(spark: SparkSession, folder: str, vid: int = DEFAULT_METRO) -> DataFrame:
     """Targets of the edges leaving vertex ``vid``."""
-    return place_graph(spark, folder).edges.filter(F.col("src") == F.lit(vid)).select("dst")
+    return place_graph(spark, folder, _is_place(vid)).edges.filter(F.col("src") == F.lit(vid)).select("dst")
 
 
 def country_in_neighbors(spark: SparkSession, folder: str, vid: int = DEFAULT_COUNTRY) -> DataFrame:
     """Sources of the edges entering vertex ``vid``."""
-    return place_graph(spark, folder).edges.filter(F.col("dst") == F.lit(vid)).select("src")
+    return place_graph(spark, folder, _is_child(vid)).edges.filter(F.col("dst") == F.lit(vid)).select("src")
 
 
 def place_lookup(spark: SparkSession, folder: str, vid: int = DEFAULT_COUNTRY) -> DataFrame:
     """Attributes of vertex ``vid``."""
-    return (place_graph(spark, folder).vertices.filter(F.col("vertex_id") == F.lit(vid))
+    return (place_graph(spark, folder, _is_place(vid) | _is_child(vid)).vertices.filter(F.col("vertex_id") == F.lit(vid))
             .select("vertex_id", "kind", "name", "population"))
 
 
@@ -166,6 +179,29 @@ def country_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return hist.select("degree", (F.col("countries") / F.lit(total)).alias("share")).orderBy("degree")
 
 
+def country_degree_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country with its number of metros, fewest first, ties by vertex id."""
+    graph = metro_graph(spark, folder)
+    countries = graph.vertices.filter(F.col("kind") == "country").select("vertex_id")
+    metros = g.in_degrees(graph.edges, "metros").withColumnRenamed("id", "vertex_id")
+    return (countries.join(metros, "vertex_id", "left")
+            .select("vertex_id", F.coalesce("metros", F.lit(0)).cast("long").alias("metros"))
+            .orderBy("metros", "vertex_id"))
+
+
+def union_places(tables: dict[str, DataFrame]) -> DataFrame:
+    """One table of places from a table for each kind, every row kept.
+
+    Returns ``(kind, place_id, name, code, population, parent_id)``; attributes that a table
+    lacks are null.
+    """
+    out = None
+    for kind, table in tables.items():
+        rows = table.withColumn("kind", F.lit(kind))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select("kind", "place_id", "name", "code", "population", "parent_id")
+
+
 def place_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Degree of every vertex of the full place graph that has an edge."""
     deg = g.degrees(place_graph(spark, folder).edges)
@@ -175,7 +211,8 @@ def place_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def place_graph_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write a node table (id, label, class) and a directed edge table for a graph viewer.
 
-    Both tables are written in parallel as tab-separated text with a part file per task.
+    Both tables are written in parallel as tab-separated text with a part file per task;
+    tabs and line breaks inside names are escaped.
     Returns the edge table as written.
     """
     out_dir = out_dir or run_dir(spark, "place_export")
@@ -184,22 +221,16 @@ def place_graph_export(spark: SparkSession, folder: str, out_dir: str | None = N
                                   F.coalesce("name", F.lit("")).alias("label"), F.col("kind").alias("class"))
     edges = graph.edges.select(F.concat_ws("_", F.col("src").cast("string"), F.col("dst").cast("string"))
                                .alias("edge_id"), "src", "dst")
-    write_delimited_text(nodes, f"{out_dir}/nodes")
-    write_delimited_text(edges, f"{out_dir}/edges")
-    back = spark.read.option("lineSep", "\n").csv(f"{out_dir}/edges", sep="\t",
-                                                  schema="edge_id string, src bigint, dst bigint")
-    return back
+    write_delimited_text(nodes, f"{out_dir}/nodes", escape=True)
+    write_delimited_text(edges, f"{out_dir}/edges", escape=True)
+    return read_escaped_text(spark, f"{out_dir}/edges", "edge_id string, src bigint, dst bigint")
 
 
 def place_graph_export_nodes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the export and return its node table ``(node_id, label, class)`` as written."""
     out_dir = out_dir or run_dir(spark, "place_export")
     place_graph_export(spark, folder, out_dir)
-    lines = spark.read.option("lineSep", "\n").text(f"{out_dir}/nodes")
-    pattern = r"(?s)^([^\t]*)\t(.*)\t([^\t]*)\z"
-    return lines.select(F.regexp_extract("value", pattern, 1).cast("long").alias("node_id"),
-                        F.regexp_extract("value", pattern, 2).alias("label"),
-                        F.regexp_extract("value", pattern, 3).alias("class"))
+    return read_escaped_text(spark, f"{out_dir}/nodes", "node_id bigint, label string, class string")
 
 
 # DuckDB statements stating the same results over the raw tables, for tests.
@@ -263,6 +294,10 @@ SELECT degree::INT AS degree,
        count(*)::DOUBLE / (SELECT count(*) FROM mv WHERE kind = 'country') AS share
 FROM cdeg GROUP BY degree ORDER BY degree"""
 
+COUNTRY_DEGREE_SORTED_SQL = f"""WITH {_GRAPH}
+SELECT vertex_id, coalesce(degree, 0)::BIGINT AS metros
+FROM mv LEFT JOIN cdeg ON vertex_id = id WHERE kind = 'country' ORDER BY metros, vertex_id"""
+
 PLACE_DEGREES_SQL = f"""WITH {_GRAPH}
 SELECT id AS vertex_id, count(*)::INT AS degree
 FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e) GROUP BY id"""

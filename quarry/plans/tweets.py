@@ -91,6 +91,13 @@ def tweet_lookup(spark: SparkSession, folder: str, tweet_id: str | None = None)
     return _tweets(spark, folder).filter(F.col("_id") == F.lit(tweet_id)).select("_id", "user_name")
 
 
+def tweet_field_projection(spark: SparkSession, folder: str, paths: list[str] | None = None,
+                           keep_id: bool = True) -> DataFrame:
+    """The chosen fields of every tweet, nested as they are stored, with or without its id."""
+    paths = ["account.friends_count"] if paths is None else paths
+    return ops.project_paths(_tweets(spark, folder), paths, "_id" if keep_id else None)
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 INGEST_TWEET_DOCUMENTS_SQL = "SELECT _id, created_at, user_name, tweet_text, account FROM tweets"
 
@@ -119,5 +126,9 @@ WHERE account.location = 'Fenris' AND regexp_matches(tweet_text, 'Fans')
   AND account.friends_count IS NOT NULL
 ORDER BY friends_count DESC, _id LIMIT 1"""
 
+TWEET_FIELD_PROJECTION_SQL = """
+SELECT _id, CASE WHEN account IS NOT NULL THEN struct_pack(friends_count := account.friends_count) END AS account
+FROM tweets"""
+
 TWEET_LOOKUP_SQL = f"""
 SELECT _id, user_name FROM tweets WHERE _id = (SELECT _id FROM ({TOP_FRIENDS_AUTHOR_SQL}))"""

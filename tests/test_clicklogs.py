@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from quarry.operators.joins import skew_split_join
 from quarry.plans import clicklogs as plan
@@ -68,7 +69,6 @@ def test_ingest_overlapping_delivery(spark, scratch):
 
 
 def test_partitioned_merge_reads_only_incoming_days(spark, scratch):
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     from quarry.sources.event_table import merge_events, read_event_table
@@ -108,21 +108,15 @@ def test_skew_split_join_matches_plain_join(spark):
     right = [Row(user_id=1, ad_click_id=i) for i in range(25)]
     right += [Row(user_id=2, ad_click_id=100)] + [Row(user_id=5, ad_click_id=300)]
     ldf, rdf = spark.createDataFrame(left), spark.createDataFrame(right)
-    want = ldf.join(rdf, "user_id")
-    cols = ["user_id", "click_id", "ad_click_id"]
-    for right_id in (None, "ad_click_id"):
-        got = skew_split_join(ldf, rdf, "user_id", "click_id", pairs_per_task=50, right_row_id=right_id,
-                              broadcast_rows=0)
-        assert_same_rows(got, want, cols)
-        assert got.count() == 60 * 25 + 3
+    got = skew_split_join(ldf, rdf, "user_id", "click_id", "ad_click_id", pairs_per_task=50)
+    assert_same_rows(got, ldf.join(rdf, "user_id"), ["user_id", "click_id", "ad_click_id"])
+    assert got.count() == 60 * 25 + 3
 
 
-def test_grid_split_for_a_key_hot_on_both_sides(spark):
+def test_pairs_of_a_hot_key_are_spread_over_tasks(spark):
     left = spark.range(0, 400).selectExpr("7L AS user_id", "id AS click_id")
     right = spark.range(0, 300).selectExpr("7L AS user_id", "id + 1000 AS ad_click_id")
-    got = skew_split_join(left, right, "user_id", "click_id", pairs_per_task=1000, right_row_id="ad_click_id",
-                          broadcast_rows=0)
-    assert got.count() == 400 * 300
-    small = skew_split_join(left, right, "user_id", "click_id", right_row_id="ad_click_id")
-    assert small.count() == 400 * 300
-    assert got.select("click_id", "ad_click_id").distinct().count() == 400 * 300
+    got = skew_split_join(left, right, "user_id", "click_id", "ad_click_id", pairs_per_task=1000)
+    assert got.select("click_id", "ad_click_id").distinct().count() == got.count() == 400 * 300
+    tasks = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 40 and max(tasks) < 400 * 300 / 10

@@ -32,6 +32,7 @@ PLACE_CASES = [
     (places.low_out_degree_count, places.LOW_OUT_DEGREE_COUNT_SQL, ["vertices"]),
     (places.country_degree_histogram, places.COUNTRY_DEGREE_HISTOGRAM_SQL, ["degree", "countries"]),
     (places.country_degree_distribution, places.COUNTRY_DEGREE_DISTRIBUTION_SQL, ["degree", "share"]),
+    (places.country_degree_sorted, places.COUNTRY_DEGREE_SORTED_SQL, ["vertex_id", "metros"]),
     (places.place_degrees, places.PLACE_DEGREES_SQL, ["vertex_id", "degree"]),
     (places.place_graph_export, places.PLACE_GRAPH_EXPORT_SQL, ["edge_id", "src", "dst"]),
     (places.place_graph_export_nodes, places.PLACE_GRAPH_EXPORT_NODES_SQL, ["node_id", "label", "class"]),
@@ -116,6 +117,29 @@ def test_missing_endpoints_become_vertices(spark):
     assert got == {1: "a", 9: None}
 
 
+def test_export_keeps_odd_names(spark, scratch):
+    from quarry.sources.tables import GEO_PLACES
+    # Made up: names with every character that the export escapes.
+    names = ["New\nTown", "a\tb", "back\\nslash", "\\\\\n", "", None]
+    rows = [("metro", i, name, None, 10, 1) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, GEO_PLACES).write.parquet(f"{scratch}/geo_places.parquet")
+    got = {r["node_id"]: r["label"] for r in places.place_graph_export_nodes(spark, scratch).collect()}
+    assert got == {**{i: name or "" for i, name in enumerate(names)}, places.ID_SPAN + 1: ""}
+
+
+@pytest.mark.parametrize("lookup", [places.place_lookup, places.place_out_neighbors, places.country_in_neighbors])
+def test_lookups_filter_the_scan(spark, sf001, lookup, capsys):
+    lookup(spark, sf001).explain("formatted")
+    assert any("PushedFilters" in line and "_id,1)" in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_union_of_places_keeps_repeats(spark):
+    metros = spark.createDataFrame([(1, "M", 5, 2), (1, "M", 5, 2)], "place_id int, name string, population long, parent_id int")
+    countries = spark.createDataFrame([(2, "C", "CCC", None)], "place_id int, name string, code string, parent_id int")
+    got = [tuple(r) for r in places.union_places({"metro": metros, "country": countries}).orderBy("place_id").collect()]
+    assert got == [("metro", 1, "M", None, 5, 2)] * 2 + [("country", 2, "C", "CCC", None, None)]
+
+
 def test_place_ids_out_of_range_fail(spark, scratch):
     from quarry.sources.tables import GEO_PLACES
     rows = [("country", 1, "Aland", "ALA", None, 1), ("metro", -5, "Bad", None, 10, 1)]

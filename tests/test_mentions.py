@@ -107,13 +107,16 @@ def test_word_count_writes_one_text_file(spark, odd, scratch):
     assert written == got and sum(written.values()) > 0
 
 
-def test_large_dictionary_path_gives_same_counts(spark, monkeypatch):
-    from quarry.operators import joins
+def test_counts_do_not_depend_on_the_join(spark):
     # Made-up tweet lines for the test.
     docs = _docs(spark, ["Valmora Nox  Valmora", "Nox\nValmora!", None, ""])
     dic = _dict(spark, [("VAL", "Valmora"), ("NOX", "Nox"), ("ZZZ", "Zed")])
-    small = sorted(tuple(r) for r in ops.mention_counts(docs, "tweet_text", dic).collect())
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
-    monkeypatch.setattr(ops, "fits_broadcast", lambda df, max_rows=1: joins.fits_broadcast(df, 1))
-    large = sorted(tuple(r) for r in ops.mention_counts(docs, "tweet_text", dic).collect())
-    assert small == large == [("NOX", "Nox", 2), ("VAL", "Valmora", 2)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    try:
+        for value in (usual, "-1"):
+            spark.conf.set(threshold, value)
+            got = sorted(tuple(r) for r in ops.mention_counts(docs, "tweet_text", dic).collect())
+            assert got == [("NOX", "Nox", 2), ("VAL", "Valmora", 2)]
+    finally:
+        spark.conf.set(threshold, usual)

@@ -42,5 +42,10 @@ def test_csv_round_trip_keeps_null_and_nan(spark, scratch):
     write_csv(df, f"{scratch}/csv")
     got = {r["k"]: (r["s"], r["x"]) for r in read_csv(spark, f"{scratch}/csv", schema).collect()}
     assert math.isnan(got[1][1]) and got[2] == (None, None) and got[3] == ("c,d", 1.5)
+    text = spark.createDataFrame([(1, " a ", 1.0), (2, "", None), (3, 'say "x"\t,', 0.5)], schema)
+    write_csv(text, f"{scratch}/text")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/text", schema).collect())) == sorted(map(tuple, text.collect()))
+    with pytest.raises(Exception, match="line break"):
+        write_csv(spark.createDataFrame([(1, "a\nb", None)], schema), f"{scratch}/broken")
     inferred = read_csv(spark, f"{scratch}/csv")
     assert dict(inferred.dtypes)["k"] in ("int", "bigint")

@@ -19,6 +19,7 @@ CASES = [
      ["_id", "friends_count"]),
     (plan.top_friends_author, plan.TOP_FRIENDS_AUTHOR_SQL, ["_id", "user_name", "friends_count"]),
     (plan.tweet_lookup, plan.TWEET_LOOKUP_SQL, ["_id", "user_name"]),
+    (plan.tweet_field_projection, plan.TWEET_FIELD_PROJECTION_SQL, ["_id", "account"]),
     (plan.ingest_tweet_documents, plan.INGEST_TWEET_DOCUMENTS_SQL,
      ["_id", "created_at", "user_name", "tweet_text", "account"]),
 ]
@@ -89,3 +90,9 @@ def test_project_paths_keeps_nesting(spark):
     assert out.columns == ["_id", "account"]
     got = {r["_id"]: r["account"] for r in out.collect()}
     assert got["a"].asDict() == {"friends_count": 2} and got["b"] is None
+
+
+def test_projection_without_the_id(spark, odd):
+    got = plan.tweet_field_projection(spark, odd, keep_id=False)
+    assert got.columns == ["account"]
+    assert_same_rows(got, plan.tweet_field_projection(spark, odd).select("account"), ["account"])
