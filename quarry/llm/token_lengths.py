@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.tables import documents, with_text_columns
+from quarry.llm.tables import documents, stored, with_text_columns
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths whose running sums are computed in one group.
@@ -44,10 +44,13 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
     share_fitting (documents of at most this length, as a share). Null lengths are left out;
     an empty table gives no rows.
 
-    Documents are counted by length first, so all later sums run over distinct lengths.
+    Documents are counted by length first, so all later sums run over distinct lengths. The
+    counts are stored, so that texts are encoded only once.
     """
-    counts = (lengths.filter(F.col(length_col).isNotNull()).groupBy(F.col(length_col).cast("long").alias("length"))
-              .agg(F.count("*").alias("n_documents"))
+    counts = stored(lengths.filter(F.col(length_col).isNotNull())
+                    .groupBy(F.col(length_col).cast("long").alias("length"))
+                    .agg(F.count("*").alias("n_documents")), "length-counts")
+    counts = (counts
               .withColumn("group", F.floor(F.col("length") / GROUPED_LENGTHS))
               .withColumn("tokens", F.col("length") * F.col("n_documents")))
     groups = counts.groupBy("group").agg(F.sum("n_documents").alias("n"), F.sum("tokens").alias("t"))
