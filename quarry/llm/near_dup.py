@@ -7,7 +7,8 @@ frequent tokens alone make no candidates.
 
 The output is one component per document and not all links, which lets large groups be
 joined in time that grows with their size: every document is first compared with one
-central partner, and only documents of different components are then paired.
+central partner, its star, and only documents of different components are then paired.
+Documents around one star are paired by the differences from it that they share.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.tables import documents, stored, with_group_totals
+from quarry.llm.tables import documents, stored, with_group_columns, with_group_totals
 from quarry.llm.wordhash import WHITE_SPACE, mix, text_slices
 
 #: Most tokens that a document may ask its partners to share.
@@ -196,13 +197,89 @@ def _sets_of(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """``pairs`` (a, b) with the sizes of the intersection and union of their sets."""
+    """``pairs`` (a, b) with n_a, united (size of the union) and differ (tokens of just one of both)."""
     sets = _sets_of(rows, pairs.select("a").union(pairs.select("b")), size)
     both = (pairs.join(sets.withColumnsRenamed({"id": "a", "tokens": "tokens_a"}), "a")
             .join(sets.withColumnsRenamed({"id": "b", "tokens": "tokens_b"}), "b"))
-    return (both.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
-            .withColumn("united", F.size("tokens_a") + F.size("tokens_b") - F.col("shared"))
-            .drop("tokens_a", "tokens_b"))
+    return both.select(
+        "a", "b", F.size("tokens_a").alias("n_a"), (F.size("tokens_a") + F.size("tokens_b")).alias("n_both"),
+        F.concat(F.array_except("tokens_a", "tokens_b"), F.array_except("tokens_b", "tokens_a")).alias("differ")
+    ).select("a", "b", "n_a", F.expr("(n_both + size(differ)) div 2").alias("united"), "differ")
+
+
+def _similar(percent: int) -> Column:
+    return F.size("differ") * 100 <= F.col("united") * (100 - percent)
+
+
+def _around_stars(stars: DataFrame, percent: int) -> DataFrame:
+    """Documents near their star, each by its differences from what is usual around that star.
+
+    With D for a document's number of differences and n for its size, two documents of one
+    star that share k differences have n + n' - D - D' + 2k tokens in common, counted twice.
+    They are similar when their excesses, (100 + percent) * D - (100 - percent) * n, add up
+    to no more than 2 * (100 + percent) * k. ``closest`` is the document with the least excess.
+    Differences that most documents of a star have are few; they change sides, so that none
+    is shared by most.
+    """
+    near = stored(stars.filter("differ is not null").select(
+        F.col("a").alias("id"), F.col("b").alias("star"), F.col("n_a").alias("n"), "differ"), "differences")
+    members = near.groupBy("star").agg(F.count("*").alias("members"))
+    usual = (near.select("star", F.explode("differ").alias("token")).groupBy("star", "token").agg(F.count("*").alias("k"))
+             .join(members, "star").filter("2 * k > members").groupBy("star").agg(F.collect_list("token").alias("usual")))
+    usual = members.join(usual, "star", "left").select(
+        "star", F.coalesce("usual", F.array().cast("array<bigint>")).alias("usual"))
+    changed = with_group_columns(near, ["star"], "id", usual).select("id", "star", "n", F.concat(
+        F.array_except("differ", "usual"), F.array_except("usual", "differ")).alias("differ"))
+    excess = (100 + percent) * F.size("differ") - (100 - percent) * F.col("n")
+    return stored(with_group_totals(changed.withColumn("excess", excess), ["star"], "id", {
+        "closest": (F.min(F.struct("excess", "id")), F.min)}), "differences")
+
+
+def _across(entries: DataFrame, key: list[str], part: list[str], apart: str) -> DataFrame:
+    """Pairs of entries that are equal in ``key`` and whose parts meet the condition ``apart``.
+
+    Parts are paired before their entries, so the entries of one part never meet each other.
+    """
+    parts = entries.select(*key, *part).distinct()
+    one, other = ([df.withColumnsRenamed({c: f"{c}_{side}" for c in df.columns if c not in key}) for df in (parts, entries)]
+                  for side in "ab")
+    crossed = one[0].join(other[0], key).filter(apart)
+    return (crossed.join(one[1], [*key, *[f"{c}_a" for c in part]])
+            .join(other[1], [*key, *[f"{c}_b" for c in part]]))
+
+
+def _beside(around: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents around one star, but in different components, that may be similar.
+
+    The core of a star are the documents that are similar to the closest one by their excess
+    alone, and so of one component. The excess of all others is greater than that of the
+    closest with its sign changed. This tells how many differences a document shares with any
+    partner in the core or outside it, so partners share one among all but the last of
+    these, rarest first.
+    """
+    closest, step = F.col("closest.excess"), 2 * (100 + percent)
+    with_core = F.greatest(F.ceil((F.col("excess") + closest) / step), F.lit(1))
+    with_other = F.floor((F.col("excess") - closest) / step) + 1
+    in_core = (F.col("excess") + closest <= 0) | (F.col("id") == F.col("closest.id"))
+    changes = stored(around.join(first.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "star", F.xxhash64("differ").alias("text"), F.coalesce("component", "id").alias("component"),
+        in_core.alias("core"), with_core.alias("needed_with_core"), with_other.alias("needed_with_other"),
+        F.explode("differ").alias("token")), "differences")
+    crossing = changes.groupBy("star", "token").agg(
+        F.count("*").alias("k"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    own = Window.partitionBy("id", "text")
+    ranked = (changes.join(crossing.select("star", "token", "k"), ["star", "token"])
+              .withColumn("left", F.count("*").over(own) - F.row_number().over(own.orderBy("k", "token")) + 1))
+    # Documents outside the core meet it and each other, by lists of different lengths.
+    core_list, other_list = (F.struct(F.lit(of_core).alias("core_list"), F.col(needed).alias("needed"))
+                             for of_core, needed in ((True, "needed_with_core"), (False, "needed_with_other")))
+    core_own = F.struct(F.lit(True).alias("core_list"), F.col("needed_with_other").alias("needed"))
+    lists = F.when(F.col("core"), F.array(core_own)).otherwise(F.array(core_list, other_list))
+    listed = (ranked.select("*", F.inline(lists)).filter("left >= needed")
+              .select("star", "token", "core_list", "core", "id", "component"))
+    return (_across(listed, ["star", "token", "core_list"], ["component", "core"],
+                    "component_a < component_b and core_list = (core_a != core_b)")
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,39 +310,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .withColumn("usable", F.col("n") - F.col("published") + F.col("listed")).drop("published", "listed"))
     entries = stored(entries.join(about, "id"), "entries")
 
+    # Two documents that are similar to a third are at least so similar to each other.
+    near_percent = max(0, 2 * percent - 100)
     # The document with most of its tokens in many others leads the list of a token.
     leads = entries.groupBy("token").agg(F.max(F.struct(
         "central", (-F.col("id")).alias("order"), "id", "n", "usable", "last", "matches")).alias("lead"))
     stars = (entries.join(leads, "token").filter("id != lead.id")
-             .filter(_can_link(F.col, lambda name: F.col(f"lead.{name}"), percent))
+             .filter(_can_link(F.col, lambda name: F.col(f"lead.{name}"), near_percent))
              .groupBy("id", F.col("lead.id").alias("star")).agg(
                  F.count("*").alias("k"), F.min(F.least("matches", "lead.matches")).alias("m"))
              .filter("2 * k >= m").groupBy("id").agg(F.max(F.struct("k", -F.col("star"))).alias("best"))
              .select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")))
-    stars = stored(_compare(stored(stars, "links"), rows, size), "links")
-    similar = F.col("shared") * 100 >= F.col("united") * percent
-    links = stars.filter(similar).select("a", "b")
-    first = components(links)
+    near = F.size("differ") * 100 <= F.col("united") * (100 - near_percent)
+    stars = stored(_compare(stored(stars, "links"), rows, size).select(
+        "a", "b", "n_a", _similar(percent).alias("similar"), (F.size("differ") / F.col("united")).alias("distance"),
+        F.when(near, F.col("differ")).alias("differ")), "links")
+    around = _around_stars(stars, percent)
+    first = components(stars.filter("similar").select("a", "b").union(
+        around.filter("excess + closest.excess <= 0").select("id", "closest.id")))
+
+    beside = _beside(around, first, percent)
 
-    distances = stars.select(F.col("a").alias("id"), F.col("b").alias("star"),
-                             (1 - F.col("shared") / F.col("united")).alias("distance"))
+    # All the rest share tokens of their prefixes.
     placed = stored(
         entries.select("id", "n", "usable", "last", "matches", "token")
-        .join(first.withColumnRenamed("node", "id"), "id", "left").join(distances, "id", "left")
-        .withColumn("component", F.coalesce("component", "id")), "entries")
-    parts = placed.groupBy("token", "component").agg(F.lit(1).alias("one")).drop("one")
-    crossed = parts.withColumnRenamed("component", "component_a").join(
-        parts.withColumnRenamed("component", "component_b"), "token").filter("component_a < component_b")
-    one, other = (placed.select("token", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "token"])
-                  for side in "ab")
+        .join(first.withColumnRenamed("node", "id"), "id", "left")
+        .join(stars.select(F.col("a").alias("id"), F.col("b").alias("star"), "distance",
+                           F.when(F.col("differ").isNotNull(), F.col("b")).alias("around")), "id", "left")
+        .withColumns({"component": F.coalesce("component", "id"), "around": F.coalesce("around", "id")}), "entries")
     apart = (F.col("star_a") == F.col("star_b")) & (
         F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-9)
-    rest = (crossed.join(one, ["token", "component_a"]).join(other, ["token", "component_b"])
-            .filter(_can_link(lambda name: F.col(f"{name}_a"), lambda name: F.col(f"{name}_b"), percent)).filter(~F.coalesce(apart, F.lit(False)))
+    rest = (_across(placed, ["token"], ["component", "around"], "component_a < component_b and around_a != around_b")
+            .filter(_can_link(lambda name: F.col(f"{name}_a"), lambda name: F.col(f"{name}_b"), percent))
+            .filter(~F.coalesce(apart, F.lit(False)))
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
             .agg(F.count("*").alias("k"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
             .filter("k >= matches").select("a", "b"))
-    more = stored(_compare(stored(rest, "links"), rows, size).filter(similar).select("a", "b"), "links")
+    more = stored(_compare(stored(rest.union(beside), "links"), rows, size)
+                  .filter(_similar(percent)).select("a", "b"), "links")
     final = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     return classes.select("id", "n", "twin").join(final, F.col("twin") == F.col("node"), "left").select(

@@ -55,18 +55,42 @@ def _shingles(text, size):
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates(docs, texts):
-    sets = [_shingles(t, 3) for t in texts]
+def _check_components(docs, texts, size, percent):
+    sets = [_shingles(t, size) for t in texts]
     root = list(range(len(texts)))
-    for _ in root:
-        for a in range(len(root)):
-            for b in range(len(root)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dup.near_duplicates(docs).collect()}
+    links = [(a, b) for a in root for b in root[:a]
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if root[a] != root[b]:
+                root[a] = root[b] = min(root[a], root[b])
+                changed = True
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in near_dup.near_duplicates(docs, size=size, percent=percent).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates(docs, texts):
+    _check_components(docs, texts, 3, 90)
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_near_duplicates_of_a_large_group(spark, size, percent):
+    # Made up: edited copies of a text, many just too different from it but like each other.
+    rng = random.Random(percent)
+    texts = [[f"w{rng.randrange(500)}" for _ in range(120)]]
+    for _ in range(250):
+        copy = list(texts[rng.randrange(len(texts))] if rng.random() < 0.3 else texts[0])
+        for _ in range(rng.randrange(6)):
+            copy[rng.randrange(len(copy))] = rng.choice(["new", "other", f"x{rng.random()}"])
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    rng.shuffle(texts)
+    _check_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts, size, percent)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     got = dict(map(tuple, components.components(links).collect()))
