@@ -235,15 +235,24 @@ def _around_stars(stars: DataFrame, percent: int) -> DataFrame:
         "closest": (F.min(F.struct("excess", "id")), F.min)}), "differences")
 
 
-def _across(entries: DataFrame, key: list[str], part: list[str], apart: str) -> DataFrame:
+def _parts_can_link(percent: int) -> Column:
+    """Whether any document of one part can link with one of another, as in ``_can_link``."""
+    usable = (F.when(F.col("latest_a") < F.col("earliest_b"), F.col("most_usable_a"))
+              .when(F.col("latest_b") < F.col("earliest_a"), F.col("most_usable_b"))
+              .otherwise(F.greatest("most_usable_a", "most_usable_b")))
+    return (100 + percent) * F.least(usable, "most_a", "most_b") >= percent * (F.col("least_a") + F.col("least_b"))
+
+
+def _across(entries: DataFrame, key: list[str], part: list[str], apart: Column, bounds: list[Column] = ()) -> DataFrame:
     """Pairs of entries that are equal in ``key`` and whose parts meet the condition ``apart``.
 
     Parts are paired before their entries, so the entries of one part never meet each other.
+    ``bounds`` are aggregates over a part's entries for use in the condition.
     """
-    parts = entries.select(*key, *part).distinct()
+    parts = entries.groupBy(*key, *part).agg(*bounds) if bounds else entries.select(*key, *part).distinct()
     one, other = ([df.withColumnsRenamed({c: f"{c}_{side}" for c in df.columns if c not in key}) for df in (parts, entries)]
                   for side in "ab")
-    crossed = one[0].join(other[0], key).filter(apart)
+    crossed = one[0].join(other[0], key).filter(apart).select(*key, *[f"{c}_{side}" for c in part for side in "ab"])
     return (crossed.join(one[1], [*key, *[f"{c}_a" for c in part]])
             .join(other[1], [*key, *[f"{c}_b" for c in part]]))
 
@@ -278,7 +287,7 @@ def _beside(around: DataFrame, first: DataFrame, percent: int) -> DataFrame:
     listed = (ranked.select("*", F.inline(lists)).filter("left >= needed")
               .select("star", "token", "core_list", "core", "id", "component"))
     return (_across(listed, ["star", "token", "core_list"], ["component", "core"],
-                    "component_a < component_b and core_list = (core_a != core_b)")
+                    F.expr("component_a < component_b and core_list = (core_a != core_b)"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
@@ -340,7 +349,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumns({"component": F.coalesce("component", "id"), "around": F.coalesce("around", "id")}), "entries")
     apart = (F.col("star_a") == F.col("star_b")) & (
         F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-9)
-    rest = (_across(placed, ["token"], ["component", "around"], "component_a < component_b and around_a != around_b")
+    bounds = [F.min("n").alias("least"), F.max("n").alias("most"), F.max("usable").alias("most_usable"),
+              F.min("last").alias("earliest"), F.max("last").alias("latest")]
+    rest = (_across(placed, ["token"], ["component", "around"], F.expr("component_a < component_b and around_a != around_b")
+                    & _parts_can_link(percent), bounds)
             .filter(_can_link(lambda name: F.col(f"{name}_a"), lambda name: F.col(f"{name}_b"), percent))
             .filter(~F.coalesce(apart, F.lit(False)))
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
