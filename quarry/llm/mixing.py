@@ -78,19 +78,18 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     blocks = stored(rows.groupBy("key", "block").agg(F.sum("n_words").alias("size")), "mixture")
     sources = blocks.groupBy("key").agg(F.sum("size").alias("source_size"))
     levels = sources.groupBy(F.floor(F.log2("source_size") * LEVELS)).agg(
-        F.avg("source_size"), F.count("*"), F.sum("source_size")).collect()
+        F.avg("source_size"), F.count("*"), F.max("source_size")).collect()
     if not levels:
         return rows.select(F.col("id").alias(id_col), "source", "n_words", F.lit(0.0).alias("weight"),
                            F.array().cast("array<double>").alias("places"))
     sizes, n = np.array([r[1] for r in levels], float), np.array([r[2] for r in levels], float)
     power = exponent(sizes, n, repetition, entropy)
     total = float((sizes * n).sum())
-    weights = (sizes / total) ** power
-    weights /= (weights * n).sum()
-    least = (weights * total / sizes).min()
-    tokens = total / least if budget is None else budget
-
     norm = float(((sizes / total) ** power * n).sum())
+    # The largest source is read least; its own size counts, not the average of its level.
+    largest = float(max(r[3] for r in levels))
+    tokens = largest * norm / (largest / total) ** power if budget is None else budget
+
     weight = F.pow(F.col("source_size") / total, F.lit(power)) / norm
     reads = F.round(weight * tokens / F.col("source_size"), 9)
     sources = sources.withColumn("weight", weight).withColumn("passes", F.floor(reads))

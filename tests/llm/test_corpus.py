@@ -139,6 +139,14 @@ def test_mixture_keeps_every_document(docs, texts):
     assert len(small) == len(texts) and not any(r["places"] for r in small)
 
 
+def test_mixture_keeps_the_largest_of_two_sources_of_nearly_one_size(spark):
+    sizes = {"a": 20_110, "b": 20_090, "c": 19_000}  # words, one in each text; a and b differ by 0.1 %
+    source = F.when(F.col("id") < sizes["a"], "a").when(F.col("id") < sizes["a"] + sizes["b"], "b").otherwise("c")
+    docs = spark.range(sum(sizes.values())).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"),
+                                                   source.alias("source"))
+    assert mixing.mixture(docs).filter(F.size("places") == 0).count() == 0
+
+
 def test_page_text(spark):
     # Made-up pages; the last has no article, and its banner is also on the other one of its kind.
     share = "please subscribe to our weekly letter for more news today"
