@@ -147,6 +147,16 @@ def test_mixture_keeps_the_largest_of_two_sources_of_nearly_one_size(spark):
     assert mixing.mixture(docs).filter(F.size("places") == 0).count() == 0
 
 
+def test_frames_are_marked_by_whole_names():
+    # Made-up pages.
+    texts = lambda page: [text for _, text in page_text.page_blocks(page)]
+    assert texts("<div class='content-sidebar-wrap'><article><p class=share-price>a<h2 id='social-impact'>b</h2>"
+                 "</article></div>") == ["a", "b"]
+    assert texts("<div class='wide sidebar'>no<article>a</article>no</div><p>b") == ["a", "b"]
+    assert texts("<article>a<div class='comments'><article>no</article></div></article>"
+                 "<nav><article>no</article></nav>") == ["a"]
+
+
 def test_page_text(spark):
     # Made-up pages; the last has no article, and its banner is also on the other one of its kind.
     share = "please subscribe to our weekly letter for more news today"
