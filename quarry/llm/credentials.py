@@ -2,7 +2,7 @@
 
 A key that many owners publish comes from a manual or a template; one that a single owner
 has looks live. Besides the assignments, access keys and hexadecimal keys that their form
-gives away, this finds long random tokens without such a form, where only one owner has them.
+gives away, this finds long random tokens without such a form.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
-#: Kind of a token that only its randomness and its single owner give away.
+#: Kind of a token that only its randomness gives away.
 TOKEN = "token"
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9_-])")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}(?![A-Za-z0-9_-])")
 #: Bits per character that a random token has at least.
 LEAST_ENTROPY = 3.5
-#: A secret of one owner in more repositories than this counts as widely copied.
+#: A secret of one owner in more repositories than this is labelled as widely copied.
 MOST_REPOSITORIES = 25
 
 _SPANS = "array<struct<start:long,place:int,label:string,secret:string>>"
@@ -77,10 +77,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``kind:start:end`` by start and then kind, joined by commas (positions in code points,
     ends exclusive), base_spans without the random tokens; and n_owner_specific and
     n_widely_copied, the spans by ownership of their secret. Null texts count as empty and
-    have none. A null owner counts as one owner. Without ``repository_col`` each row is a
-    repository of its own. Repeated rows are scanned and counted each for itself.
+    have none. A null owner counts as one owner. Without ``repository_col`` each text is a
+    repository of its own, and rows with equal texts are copies of one. Repeated rows are
+    scanned each for itself.
     """
-    repository = F.col(repository_col or id_col).cast("string")
+    repository = F.col(repository_col).cast("string") if repository_col else F.md5(F.col(text_col).cast("string"))
     found = stored(docs.select(F.col(id_col).cast("long").alias("id"),
                                F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
                                F.coalesce(repository, F.lit("")).alias("repository"), F.col(text_col).cast("string"))
@@ -93,7 +94,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .groupBy("secret").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")))
     specific = (F.col("n_owners") == 1) & (F.col("n_repositories") <= MOST_REPOSITORIES)
     judged = (with_group_columns(each, ["secret"], "row_key", owned)
-              .withColumn("specific", specific).filter((F.col("place") < len(KINDS)) | F.col("specific"))
+              .withColumn("specific", specific)
               .groupBy("row_key").agg(
                   F.sort_array(F.collect_list(F.struct("start", "place", "label"))).alias("all_spans"),
                   F.count_if("specific").alias("n_specific"), F.count("*").alias("n_spans")))

@@ -130,6 +130,19 @@ def test_secrets(spark):
     assert got[4]["spans"] == "" and got[5]["base_spans"] == "assign:15:53,hex:21:53"
 
 
+def test_random_tokens_stay_however_many_hold_them(spark):
+    # Made-up tokens: of two owners, in 30 copies of one text, in 30 texts of one owner, and a very long one.
+    shared, copied, spread = "q7Zx93kLmP0vTr55YwBn2", "Hc4Rt8sWq1Zp6Lm3Xv9Kd", "b2Nf7Jg5Ty0Ue8Io4Pa6S"
+    long = "".join(random.Random(3).choices("abcdefghijkmnpqrstuvwxyz23456789", k=300))
+    texts = [(shared, "a"), (shared + " ", "b"), *[(copied, "a")] * 30, *[(f"{spread} {k}", "a") for k in range(30)],
+             (long, "c")]
+    got = credentials.find_secrets(spark.createDataFrame(
+        [(k, *row) for k, row in enumerate(texts)], "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: (r["spans"], r["n_owner_specific"], r["n_widely_copied"]) for r in got} == {
+        k: (f"token:0:{300 if text == long else 21}", int(text in (copied, long)), int(text not in (copied, long)))
+        for k, (text, _) in enumerate(texts)}
+
+
 def test_mixture_keeps_every_document(docs, texts):
     got = mixing.mixture(docs).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(len(texts))) and all(r["places"] for r in got)
