@@ -183,6 +183,17 @@ def test_page_text(spark):
     assert got[2].endswith("first own text") and got[3].endswith("second own text")
 
 
+def test_page_text_keeps_copies_and_quotes(spark):
+    # Made-up pages without an article: a banner on all, a copy of the first, and a quote on two of four.
+    banner = "please subscribe to our weekly letter for more news today"
+    quote = "whoever quotes a whole sentence should not lose it again"
+    own = [f"first own text {quote}", f"{quote} second own text", "third own text", "fourth own text"]
+    own.append(own[0])
+    rows = [(k, f"http://a.example/{k}", f"<p>{banner}</p><p>{text}</p>") for k, text in enumerate(own)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == dict(enumerate(own))
+
+
 def test_length_histogram(spark):
     lengths = [0, 3, 3, 5, 2000, 2000, 5000, None]
     found = token_lengths.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
