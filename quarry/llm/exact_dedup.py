@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from quarry.llm.tables import documents, stored, with_group_totals
 MIN_CHUNK, MAX_CHUNK, CUT_BITS = 256, 1 << 16, 11
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
-_RECIPE = "row_id long, text_sha256 string, chunk_ids array<long>, chunk_digests array<binary>"
+_RECIPE = "row_key long, row_id long, text_sha256 string, chunk_ids array<long>, chunk_digests array<binary>"
 
 
 def chunk_ends(text: bytes) -> list[int]:
@@ -44,6 +45,7 @@ def chunk_ends(text: bytes) -> list[int]:
 
 
 def _recipes(id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    key = TaskContext.get().partitionId() << 40
     for batch in batches:
         whole, ids, digests = [], [], []
         for text in batch.column(1):
@@ -56,9 +58,10 @@ def _recipes(id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             ids.append([int.from_bytes(x[:id_bytes], "little", signed=True) for x in own])
             digests.append(own)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(whole, pa.string()), pa.array(ids, pa.list_(pa.int64())),
+            [pa.array(range(key, key + len(batch)), pa.int64()), batch.column(0), pa.array(whole, pa.string()), pa.array(ids, pa.list_(pa.int64())),
              pa.array(digests, pa.list_(pa.binary()))],
-            ["row_id", "text_sha256", "chunk_ids", "chunk_digests"])
+            ["row_key", "row_id", "text_sha256", "chunk_ids", "chunk_digests"])
+        key += len(batch)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,8 +70,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``id_col``, keep_id (the largest id of the group), group_size, kept and
     text_sha256. Texts are equal when identical; null counts as empty, so nulls and empty
-    texts form one group. Rows that share an id are kept or dropped alike. An empty table
-    gives no rows.
+    texts form one group. Of repeated rows that share the largest id, one is kept. An empty
+    table gives no rows.
 
     A chunk's identifier is the start of its SHA-256. Identifiers are verified over the
     whole corpus: should two chunks share one (at 64 bits, some tens of cases among 10**11
@@ -86,20 +89,28 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         unclear = F.array(*[F.lit(row[0]).cast("long") for row in shared])
         exact = F.when(F.arrays_overlap("chunk_ids", unclear), F.col("chunk_digests")).otherwise(exact)
 
+    order = F.coalesce("row_id", F.lit(-1 << 63))
     rows = with_group_totals(
-        recipes.select("row_id", "text_sha256", "chunk_ids", exact.alias("exact")),
-        ["chunk_ids", "exact"], "row_id",
-        {"keep_id": (F.max("row_id"), F.max), "group_size": (F.count("*"), F.sum)})
+        recipes.select("row_key", "row_id", "text_sha256", "chunk_ids", exact.alias("exact")),
+        ["chunk_ids", "exact"], "row_key",
+        {"keep_id": (F.max("row_id"), F.max), "group_size": (F.count("*"), F.sum), "last": (F.max(order), F.max),
+         "keep_key": (F.max_by("row_key", order), lambda keys: F.max_by(keys, "last"))})
     return rows.select(
         F.col("row_id").alias(id_col), "keep_id", "group_size",
-        F.col("row_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        (F.col("row_key") == F.col("keep_key")).alias("kept"), "text_sha256")
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    dropped = (exact_duplicates(docs, id_col, text_col).filter("not kept")
-               .select(F.col(id_col).alias("dropped_id")))
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each text.
+
+    Rows are told apart by id and text, so a text stays where its id also has another one.
+    """
+    dropped = (exact_duplicates(docs, id_col, text_col).filter(~F.col(id_col).eqNullSafe(F.col("keep_id")))
+               .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")))
+    rows = docs.withColumn("_text", F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"), 256))
+    same = (rows[id_col] == dropped["dropped_id"]) & (rows["_text"] == dropped["dropped_text"])
+    return (rows.join(dropped.hint("shuffle_hash"), same, "left_anti")
+            .dropDuplicates([id_col, "_text"]).drop("_text"))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

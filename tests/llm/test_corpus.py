@@ -43,6 +43,13 @@ def test_exact_duplicates(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len({t or "" for t in texts})
 
 
+def test_exact_duplicates_of_repeated_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "b")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(rows).collect())) == [(1, "a"), (2, "c"), (3, "b")]
+    kept = exact_dedup.exact_duplicates(rows).filter("kept").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2, 3]
+
+
 def test_chunks_follow_content():
     data = random.Random(1).randbytes(60_000)
     assert exact_dedup.chunk_ends(data)[-1] == len(data) and exact_dedup.chunk_ends(b"") == [0]
