@@ -111,13 +111,12 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """The rows of ``docs`` as often as the mixture reads them, in no set order."""
-    often = (mixture(docs, id_col, **how).select(F.col(id_col).alias("id"), F.size("places").alias("times"))
-             .filter("times != 1").dropDuplicates(["id"]))
+    """The rows of ``docs`` as often as the mixture reads them, sorted by pass and place."""
+    placed = mixture(docs, id_col, **how).select(F.col(id_col).alias("id"), "places").dropDuplicates(["id"])
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
-    times = F.coalesce("times", F.lit(1))
-    return (rows.join(often.hint("shuffle_hash"), F.col("row_id").eqNullSafe(F.col("id")), "left")
-            .select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*"))
+    return (rows.join(placed.hint("shuffle_hash"), F.col("row_id").eqNullSafe(F.col("id")))
+            .select("row", F.posexplode("places").alias("pass", "place"))
+            .repartitionByRange("pass", "place").sortWithinPartitions("pass", "place").select("row.*"))
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -155,6 +155,8 @@ def test_mixture_keeps_every_document(docs, texts):
     assert sorted(r["doc_id"] for r in got) == list(range(len(texts))) and all(r["places"] for r in got)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r["places"]) for r in got)
+    order = sorted((k, place, r["doc_id"]) for r in got for k, place in enumerate(r["places"]))
+    assert [r["doc_id"] for r in mixed.collect()] == [doc_id for _, _, doc_id in order]
     small = mixing.mixture(docs, budget=0).collect()
     assert len(small) == len(texts) and not any(r["places"] for r in small)
 
