@@ -28,7 +28,9 @@ ROWS_PER_PARTITION = 250_000
 SHARED_VECTOR_ROWS = 1_000_000
 # Seeded starts per fit. One k-means|| start can settle in a local optimum well above
 # the best attainable cost; the best of eight stays within a few percent of it.
-DEFAULT_STARTS = 4
+DEFAULT_STARTS = 8
+# An elbow shows how costs fall with k, over many fits; each takes fewer starts.
+ELBOW_STARTS = 4
 
 
 @dataclass
@@ -133,7 +135,7 @@ def cluster_table(df: DataFrame, features: list[str], fit: Fit) -> DataFrame:
 
 
 def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, parallel: int = 16,
-          max_iter: int = 20, starts: int = DEFAULT_STARTS, init_steps: int = 2) -> list[tuple[int, float]]:
+          max_iter: int = 20, starts: int = ELBOW_STARTS, init_steps: int = 2) -> list[tuple[int, float]]:
     """``(k, wsse)`` for each k, the best of ``starts`` seeded fits.
 
     Fits run concurrently as separate Spark jobs on cached rows, so small fits that are

@@ -201,3 +201,11 @@ def test_shared_vectors_give_the_same_fit(spark, monkeypatch):
         vec.unpersist()
     flat = [x for c in shared.centres for x in c]
     assert flat == pytest.approx([x for c in own.centres for x in c]) and shared.cost == pytest.approx(own.cost)
+
+
+def test_segments_keep_the_best_of_eight_starts(spark, sf001, monkeypatch):
+    fit, starts = cluster.fit_kmeans, []
+    monkeypatch.setattr(cluster, "fit_kmeans", lambda *a, **how: starts.append(how["starts"]) or fit(*a, **how))
+    segments.user_segments(spark, sf001).count()
+    weather_clusters.weather_regime_clusters(spark, sf001).count()
+    assert starts == [8, 8]
