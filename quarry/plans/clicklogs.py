@@ -96,6 +96,16 @@ def user_ad_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return ops.user_ad_revenue(_log(spark, folder, "adclicks"), _log(spark, folder, "buyclicks"))
 
 
+def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, credited purchases and revenue of every ad."""
+    return ops.ad_purchase_attribution(_log(spark, folder, "adclicks"), _log(spark, folder, "buyclicks"))
+
+
+def player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many players of each first day came back, by days since then."""
+    return ops.retention(_log(spark, folder, "gameclicks"))
+
+
 def click_log_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the game click log, in no set order."""
     return _log(spark, folder, "gameclicks").limit(n)
@@ -156,3 +166,17 @@ SELECT 'gameclicks' AS log, count(*) AS rows_read, count(DISTINCT click_id) AS e
 FROM gameclicks
 UNION ALL SELECT 'adclicks', count(*), count(DISTINCT ad_click_id) FROM adclicks
 UNION ALL SELECT 'buyclicks', count(*), count(DISTINCT tx_id) FROM buyclicks"""
+
+AD_PURCHASE_ATTRIBUTION_SQL = f"""WITH {_DEDUP},
+    credited AS (SELECT tx_id, price, (SELECT ad_id FROM a WHERE a.session_id = b.session_id AND a.ts <= b.ts
+                                       ORDER BY a.ts DESC, ad_click_id DESC LIMIT 1) AS ad_id FROM b)
+SELECT ad_id, count(*) AS ad_clicks,
+       (SELECT count(*) FROM credited c WHERE c.ad_id = a.ad_id) AS purchases,
+       (SELECT coalesce(sum(price), 0.0) FROM credited c WHERE c.ad_id = a.ad_id) AS revenue
+FROM a GROUP BY ad_id"""
+
+PLAYER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ts::DATE AS day FROM gameclicks),
+    f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM d),
+    c AS (SELECT cohort_day, (day - cohort_day)::INT AS days_later, count(*) AS players FROM f GROUP BY ALL)
+SELECT *, players / max(players) FILTER (WHERE days_later = 0) OVER (PARTITION BY cohort_day) AS share FROM c"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
+from quarry.operators import traversal
+from quarry.operators.running import connections
 from quarry.sources.tables import read_table
 
 # Default record for airports without details.
@@ -113,6 +115,27 @@ def airports_flat_info(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("id").alias("airport_id"), "name", "city", "code")
 
 
+def fewest_legs_from_airport(spark: SparkSession, folder: str, start: int = 1042) -> DataFrame:
+    """The fewest legs from ``start`` to every airport that can be reached from it."""
+    return traversal.fewest_edges(flight_edges(spark, folder, ("src", "dst")), start, "legs").withColumnRenamed(
+        "id", "airport_id")
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports by importance: legs from important airports count more."""
+    graph = flight_graph(spark, folder)
+    return graph.vertices.join(traversal.pagerank(graph), "id").select(F.col("id").alias("airport_id"), "name", "rank")
+
+
+def flight_connections(spark: SparkSession, folder: str, hours: float = 3) -> DataFrame:
+    """For every leg, the legs that leave its destination up to ``hours`` after its own departure.
+
+    Arrival times are unknown, so departures are compared.
+    """
+    legs = flight_edges(spark, folder, ("src", "dst", "dep_ts"))
+    return connections(legs, hours).select("leg_id", "dst", "onward_legs", "onward_airports")
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 _GRAPH = """
     e AS (SELECT DISTINCT ON (leg_id) leg_id, src, dst, flight FROM flights WHERE dst IS NOT NULL),
@@ -180,3 +203,9 @@ SELECT v.id AS airport_id, v.name,
        CASE WHEN i.id IS NULL THEN '' ELSE i.city END AS city,
        CASE WHEN i.id IS NULL THEN '' ELSE i.code END AS code
 FROM v LEFT JOIN ({_INFO}) i ON v.id = i.id"""
+
+FLIGHT_CONNECTIONS_SQL = """
+WITH e AS (SELECT DISTINCT leg_id, src, dst, dep_ts FROM flights WHERE dst IS NOT NULL)
+SELECT a.leg_id, a.dst, count(b.leg_id) AS onward_legs, count(DISTINCT b.dst) AS onward_airports
+FROM e a LEFT JOIN e b ON b.src = a.dst AND b.dep_ts > a.dep_ts AND b.dep_ts <= a.dep_ts + INTERVAL 3 HOUR
+GROUP BY a.leg_id, a.dst"""
