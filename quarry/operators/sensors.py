@@ -14,21 +14,21 @@ WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 
 
-def wind_direction_rows(feed: DataFrame) -> DataFrame:
+def wind_direction_rows(feed: DataFrame, *extra: str) -> DataFrame:
     """``(seq_no, station, event_ts, dir)`` for every line holding ``Dm=`` and digits."""
     return (feed.select("seq_no", "station", sensor.epoch_time("line").alias("event_ts"),
-                        sensor.wind_direction("line").alias("dir"), "line")
+                        sensor.wind_direction("line").alias("dir"), "line", *extra)
             .filter(F.col("dir").isNotNull()))
 
 
-def readings(feed: DataFrame) -> DataFrame:
-    """Timed wind-direction readings ``(station, line, event_ts, dir)``.
+def readings(feed: DataFrame, *extra: str) -> DataFrame:
+    """Timed wind-direction readings ``(station, line, event_ts, dir)`` with ``extra`` columns of the feed.
 
     A reading needs both the epoch prefix and a direction. Repeats of a line are not
     removed here; see ``distinct_readings``.
     """
-    return (wind_direction_rows(feed).filter(F.col("event_ts").isNotNull())
-            .select("station", "line", "event_ts", "dir"))
+    return (wind_direction_rows(feed, *extra).filter(F.col("event_ts").isNotNull())
+            .select("station", "line", "event_ts", "dir", *extra))
 
 
 def distinct_readings(rows: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -43,6 +43,18 @@ def distinct_readings(rows: DataFrame, watermark: str | None = None) -> DataFram
     return rows.dropDuplicates(["station", "line"])
 
 
+def timely(rows: DataFrame, bound: str) -> DataFrame:
+    """Readings received at their own time or up to ``bound`` (such as "1 minute") later.
+
+    ``rows`` must still have received_at. Of a stream read in order of arrival, no reading left
+    here is older than the newest one before it by more than the bound, so a watermark of just
+    over the bound drops none of them, however the stream is cut into batches.
+    """
+    late = F.col("received_at") > F.col("event_ts") + F.expr(f"INTERVAL {bound}")
+    kept = rows.filter((F.col("received_at") >= F.col("event_ts")) & ~late)
+    return kept.withWatermark("event_ts", f"{bound} 1 second")
+
+
 def sliding_windows(rows: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Group key of each reading's windows: ``(station, window)``, half-open, epoch aligned."""
     return rows.groupBy("station", F.window("event_ts", window, slide).alias("w"))
@@ -78,3 +90,26 @@ def decode_records(feed: DataFrame) -> DataFrame:
         "seq_no", "station", "event_ts", "record_type", (F.col("pos") + 1).cast("int").alias("field_pos"),
         sensor.field_key(F.col("field")).alias("key"), sensor.field_value(F.col("field")).alias("value"),
         sensor.field_unit(F.col("field")).alias("unit"))
+
+
+#: Columns of the minute table: how each is made from which measurement.
+MINUTE_COLUMNS = {
+    "air_pressure": (F.avg, "Pa"), "air_temp": (F.avg, "Ta"), "avg_wind_direction": (F.avg, "Dm"),
+    "avg_wind_speed": (F.avg, "Sm"), "max_wind_direction": (F.max, "Dx"), "max_wind_speed": (F.max, "Sx"),
+    "min_wind_direction": (F.min, "Dn"), "min_wind_speed": (F.min, "Sn"), "rain_accumulation": (F.sum, "Rc"),
+    "rain_duration": (F.sum, "Rd"), "relative_humidity": (F.avg, "Ua"),
+}
+
+
+def minute_weather(feed: DataFrame) -> DataFrame:
+    """One row per station and UTC minute, with a column for each measurement.
+
+    Repeats of a line count once, invalid readings (unit ``#``) not at all. One aggregation
+    turns the decoded records into columns.
+    """
+    lines = feed.select("station", "line").distinct().withColumn("seq_no", F.lit(None).cast("long"))
+    keys = [key for _, key in MINUTE_COLUMNS.values()]
+    records = decode_records(lines).filter(F.col("key").isin(keys) & (F.col("unit") != "#"))
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 60) * 60)
+    return records.groupBy("station", minute.alias("reading_ts")).agg(
+        *[total(F.when(F.col("key") == key, F.col("value"))).alias(name) for name, (total, key) in MINUTE_COLUMNS.items()])

@@ -13,7 +13,7 @@ from quarry.operators.graph import Graph
 from quarry.session import run_dir, stored
 
 #: Steps along the edges in each round of PageRank.
-STEPS = 5
+STEPS = 3
 
 
 def fewest_edges(edges: DataFrame, start: int, name: str = "edges") -> DataFrame:

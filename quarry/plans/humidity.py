@@ -8,11 +8,15 @@ a CSV file, as the analysis hands them over.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.missing import all_present
-from quarry.operators import classify, features
+from quarry.operators import classify, features, weather
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -57,11 +61,15 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
         "number", features.feature_array(FEATURES).alias("features"))
 
 
-def _train(spark: SparkSession, folder: str):
+@contextmanager
+def _trained(spark: SparkSession, folder: str) -> Iterator[tuple[DataFrame, DataFrame, PipelineModel]]:
+    """The labelled rows, kept in memory meanwhile, those of the training side and the tree."""
     rows = complete_labelled(spark, folder).persist()
-    train = rows.filter(F.col("side") == "train")
-    model = classify.train_tree(train, FEATURES, "label", max_depth=5, min_instances=20, seed=SEED)
-    return rows, train, model
+    try:
+        train = rows.filter(F.col("side") == "train")
+        yield rows, train, classify.train_tree(train, FEATURES, "label", max_depth=5, min_instances=20, seed=SEED)
+    finally:
+        rows.unpersist()
 
 
 def humidity_tree_predictions(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -70,13 +78,10 @@ def humidity_tree_predictions(spark: SparkSession, folder: str, out_path: str |
     Returns ``(number, prediction, label)`` for the test rows.
     """
     out_path = out_path or f"{run_dir(spark, 'humidity_tree')}/predictions"
-    rows, _, model = _train(spark, folder)
-    try:
+    with _trained(spark, folder) as (rows, _, model):
         test = rows.filter(F.col("side") == "test")
         scored = model.transform(test).select("number", "prediction", "label")
         scored.select("prediction", "label").write.mode("errorifexists").csv(out_path, header=True)
-    finally:
-        rows.unpersist()
     return scored
 
 
@@ -99,15 +104,32 @@ def humidity_tree_evaluation(spark: SparkSession, folder: str, predictions_path:
 
 def tree_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Depth, node count and training rows of the trained tree."""
-    rows, train, model = _train(spark, folder)
-    try:
+    with _trained(spark, folder) as (_, train, model):
         depth, nodes = classify.tree_size(model)
         n = train.count()
-    finally:
-        rows.unpersist()
     return spark.createDataFrame([(depth, nodes, n)], "depth int, nodes int, train_rows bigint")
 
 
+def store_humidity_tree(spark: SparkSession, folder: str, path: str) -> None:
+    """Train the humidity tree on the daily table and store it at ``path``."""
+    with _trained(spark, folder) as (_, _, model):
+        model.save(path)
+
+
+def low_humidity_forecast(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The afternoon humidity class of each day of the minute table, from its morning values.
+
+    Scores with the tree stored at ``model_path``; without a path, one is trained and stored
+    first. Days that lack a morning value the tree needs have no forecast.
+    """
+    if model_path is None:
+        model_path = f"{run_dir(spark, 'humidity_tree')}/model"
+        store_humidity_tree(spark, folder, model_path)
+    days = weather.daily_weather(read_table(spark, folder, "minute_weather"))
+    return PipelineModel.load(model_path).transform(days.filter(all_present(days, FEATURES))).select(
+        "station", "day", "prediction")
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 BINARIZE_HUMIDITY_LABEL_SQL = """
 SELECT number, relative_humidity_3pm AS value,

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sensors
-from quarry.session import run_dir
+from quarry.session import run_dir, written
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import sensor_stream
 
+#: Files of the landing folder that one micro-batch takes at most, so that a backlog is worked
+#: off in steps.
+FILES_PER_TRIGGER = 1000
+
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_feed")
@@ -29,7 +33,7 @@ def stream_wind_direction_windows(spark: SparkSession, folder: str, work_dir: st
     """Run the window statistics stream over the whole feed and return the final windows."""
     work_dir = work_dir or run_dir(spark, "wind_windows")
     q = sensor_stream.start_window_stats(spark, table_path(folder, "sensor_feed"), f"{work_dir}/out",
-                                         f"{work_dir}/checkpoint")
+                                         f"{work_dir}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER)
     q.awaitTermination()
     return sensor_stream.window_stats_table(spark, f"{work_dir}/out")
 
@@ -38,7 +42,7 @@ def stream_window_values(spark: SparkSession, folder: str, work_dir: str | None
     """Run the window listing stream over the whole feed and return every window's readings."""
     work_dir = work_dir or run_dir(spark, "wind_values")
     q = sensor_stream.start_window_values(spark, table_path(folder, "sensor_feed"), f"{work_dir}/out",
-                                          f"{work_dir}/checkpoint")
+                                          f"{work_dir}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER)
     q.awaitTermination()
     return sensor_stream.window_values_table(spark, f"{work_dir}/out")
 
@@ -47,11 +51,29 @@ def stream_sensor_records_to_table(spark: SparkSession, folder: str, work_dir: s
     """Decode the feed as a stream into a table and return the table."""
     work_dir = work_dir or run_dir(spark, "sensor_records")
     q = sensor_stream.start_record_ingest(spark, table_path(folder, "sensor_feed"), f"{work_dir}/table",
-                                          f"{work_dir}/checkpoint")
+                                          f"{work_dir}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER)
     q.awaitTermination()
     return spark.read.parquet(f"{work_dir}/table")
 
 
+def stream_window_stats_watermarked(spark: SparkSession, folder: str, bound: str = "1 minute",
+                                    work_dir: str | None = None) -> DataFrame:
+    """Window statistics of the readings that arrive within ``bound`` of their own time.
+
+    Windows that the bound has closed leave the stream's state.
+    """
+    work_dir = work_dir or run_dir(spark, "timely_wind_windows")
+    q = sensor_stream.start_window_stats(spark, table_path(folder, "sensor_feed"), f"{work_dir}/out",
+                                         f"{work_dir}/checkpoint", bound=bound, max_files_per_trigger=FILES_PER_TRIGGER)
+    q.awaitTermination()
+    return sensor_stream.window_stats_table(spark, f"{work_dir}/out")
+
+
+def minute_weather_from_feed(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the per-minute weather table made from the raw feed and return it."""
+    return written(sensors.minute_weather(_feed(spark, folder)), out_path or f"{run_dir(spark, 'minute_weather')}/table")
+
+
 def sensor_key_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, record type, key and unit: readings, minimum, maximum and mean value.
 
@@ -113,3 +135,28 @@ WITH d AS ({DECODE_SENSOR_RECORDS_SQL})
 SELECT station, record_type, key, unit, count(*) AS readings, min(value) AS min_value,
        max(value) AS max_value, avg(value) AS mean_value
 FROM d GROUP BY station, record_type, key, unit"""
+
+
+STREAM_WINDOW_STATS_WATERMARKED_SQL = r"""
+WITH r AS (SELECT DISTINCT station, line, regexp_extract(line, '^(\d+)\t', 1)::BIGINT AS e,
+                  regexp_extract(line, 'Dm=(\d+)', 1)::INT AS dir
+           FROM sensor_feed WHERE regexp_matches(line, '^\d+\t') AND regexp_matches(line, 'Dm=\d')
+               AND received_at >= to_timestamp(regexp_extract(line, '^(\d+)\t', 1)::BIGINT)
+               AND received_at <= to_timestamp(regexp_extract(line, '^(\d+)\t', 1)::BIGINT) + INTERVAL 1 MINUTE),
+    w AS (SELECT station, dir, (e // 5) * 5 AS ws FROM r UNION ALL SELECT station, dir, (e // 5) * 5 - 5 FROM r)
+SELECT station, to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end,
+       count(*) AS readings, min(dir) AS min_dir, max(dir) AS max_dir
+FROM w GROUP BY station, ws"""
+
+MINUTE_WEATHER_FROM_FEED_SQL = f"""
+WITH d AS ({DECODE_SENSOR_RECORDS_SQL}),
+    first AS (SELECT min(seq_no) AS seq_no FROM sensor_feed GROUP BY station, line),
+    v AS (SELECT d.* FROM d JOIN first USING (seq_no) WHERE unit <> '#')
+SELECT station, to_timestamp((epoch(event_ts)::BIGINT // 60) * 60) AS reading_ts,
+       avg(value) FILTER (WHERE key = 'Pa') AS air_pressure, avg(value) FILTER (WHERE key = 'Ta') AS air_temp,
+       avg(value) FILTER (WHERE key = 'Dm') AS avg_wind_direction, avg(value) FILTER (WHERE key = 'Sm') AS avg_wind_speed,
+       max(value) FILTER (WHERE key = 'Dx') AS max_wind_direction, max(value) FILTER (WHERE key = 'Sx') AS max_wind_speed,
+       min(value) FILTER (WHERE key = 'Dn') AS min_wind_direction, min(value) FILTER (WHERE key = 'Sn') AS min_wind_speed,
+       sum(value) FILTER (WHERE key = 'Rc') AS rain_accumulation, sum(value) FILTER (WHERE key = 'Rd') AS rain_duration,
+       avg(value) FILTER (WHERE key = 'Ua') AS relative_humidity
+FROM v WHERE key IN ('Pa', 'Ta', 'Dm', 'Sm', 'Dx', 'Sx', 'Dn', 'Sn', 'Rc', 'Rd', 'Ua') GROUP BY ALL"""

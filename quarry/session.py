@@ -52,12 +52,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back, which cuts its lineage.
+    """``df`` written below the shared folder and read back, which cuts its lineage.
 
     Jobs that work in rounds do so after each, so that a round reads files instead of
     repeating the rounds before it, also after the loss of an executor.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, run_dir(df.sparkSession, job))

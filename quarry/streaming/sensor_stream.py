@@ -126,10 +126,18 @@ def _run(query_writer, checkpoint: str, available_now: bool, trigger: str | None
 
 def start_window_stats(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        watermark: str | None = None, available_now: bool = True,
-                       trigger: str | None = None, max_files_per_trigger: int | None = None):
-    """Start the sliding-window statistics stream; returns the StreamingQuery."""
-    rows = sensors.distinct_readings(sensors.readings(feed_stream(spark, source, max_files_per_trigger)),
-                                     watermark)
+                       trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       bound: str | None = None):
+    """Start the sliding-window statistics stream; returns the StreamingQuery.
+
+    With ``bound``, only readings received within it of their own time count, whatever the
+    batches, and the state of windows that it has closed is released.
+    """
+    feed = feed_stream(spark, source, max_files_per_trigger)
+    if bound:
+        rows = sensors.timely(sensors.readings(feed, "received_at"), bound).dropDuplicates(["station", "line", "event_ts"])
+    else:
+        rows = sensors.distinct_readings(sensors.readings(feed), watermark)
     stats = sensors.window_stats(rows)
     writer = stats.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir))
     return _run(writer, checkpoint, available_now, trigger)
