@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from quarry.plans import (clicklogs, customers, flights, humidity, mentions, places, segments, sensors, tweets,
-                          weather_clusters, weather_files, weather_profile)
+from quarry.plans import (clicklogs, customers, flights, game_report, humidity, mentions, places, segments, sensors,
+                          tweets, weather_clusters, weather_files, weather_profile, weather_rollups)
 
-_MODULES = [mentions, clicklogs, tweets, weather_profile, weather_files, humidity, weather_clusters,
-            segments, flights, places, sensors, customers]
+_MODULES = [mentions, clicklogs, game_report, tweets, weather_profile, weather_files, weather_rollups, humidity,
+            weather_clusters, segments, flights, places, sensors, customers]
 
 
 def jobs() -> dict:

@@ -45,11 +45,12 @@ def _vectors(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_iter: int = 50,
-               starts: int = 1, init_steps: int = 2, vectors: DataFrame | None = None) -> Fit:
+               starts: int = 1, init_steps: int = 2, vectors: DataFrame | None = None,
+               exact_cost: bool = True) -> Fit:
     """Fit k-means on complete rows; with ``starts`` > 1 keep the best of several seeds.
 
     Starts run concurrently as separate Spark jobs and are compared by MLlib's training
-    cost; the returned cost is recomputed exactly for the chosen centres. ``vectors``
+    cost; the returned cost is recomputed exactly for the chosen centres, unless the caller does that. ``vectors``
     (from ``shared_vectors``) is a cached frame of the assembled input that all starts
     read, instead of each fit caching its own copy.
     """
@@ -63,7 +64,7 @@ def fit_kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1, max_it
         models = list(pool.map(one, range(starts)))
     best = min(models, key=lambda m: m.summary.trainingCost)
     centres = sorted(tuple(float(x) for x in c) for c in best.clusterCenters())
-    return Fit(centres, total_cost(df, features, centres))
+    return Fit(centres, total_costs(df, features, [centres])[0] if exact_cost else best.summary.trainingCost)
 
 
 def cache_compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, DataFrame, int]:
@@ -119,9 +120,9 @@ def assign(df: DataFrame, features: list[str], centres: list[tuple[float, ...]],
                      F.sqrt(near["d2"]).alias("distance"))
 
 
-def total_cost(df: DataFrame, features: list[str], centres: list[tuple[float, ...]]) -> float:
-    """Sum over rows of the squared distance to the nearest centre."""
-    return df.agg(F.sum(nearest(features, centres)["d2"])).first()[0] or 0.0
+def total_costs(df: DataFrame, features: list[str], centre_sets: list[list[tuple[float, ...]]]) -> list[float]:
+    """For each set of centres, the sum over rows of the squared distance to the nearest one, in one pass."""
+    return [cost or 0.0 for cost in df.agg(*[F.sum(nearest(features, centres)["d2"]) for centres in centre_sets]).first()]
 
 
 def cluster_table(df: DataFrame, features: list[str], fit: Fit) -> DataFrame:
@@ -139,14 +140,15 @@ def elbow(df: DataFrame, features: list[str], ks: list[int], seed: int = 1, para
     """``(k, wsse)`` for each k, the best of ``starts`` seeded fits.
 
     Fits run concurrently as separate Spark jobs on cached rows, so small fits that are
-    dominated by job latency overlap instead of queueing.
+    dominated by job latency overlap instead of queueing. All exact costs take one more pass.
     """
     cached, rows, n = cache_compact(df.select(*features))
     vec = shared_vectors(rows, features, n)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            costs = list(pool.map(
-                lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts, init_steps, vec).cost, ks))
+            fits = list(pool.map(
+                lambda k: fit_kmeans(rows, features, k, seed, max_iter, starts, init_steps, vec, exact_cost=False), ks))
+        costs = total_costs(rows, features, [fit.centres for fit in fits])
     finally:
         if vec is not None:
             vec.unpersist()

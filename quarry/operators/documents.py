@@ -50,6 +50,12 @@ def term_search(text_col: str, include: list[str], exclude: list[str] | None = N
     return hit
 
 
+def hashtags(text_col: str) -> Column:
+    """The distinct hashtags of a text, lower-cased and without the ``#``; none for a null text."""
+    found = F.regexp_extract_all(F.col(text_col), F.lit(r"#([\p{L}\p{Nd}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
 def equals_and_matches(field: str, value: str, text_col: str, pattern: str) -> Column:
     """``field == value`` exactly and ``pattern`` found anywhere in the text (case-sensitive)."""
     return (F.col(field) == F.lit(value)) & F.col(text_col).rlike(pattern)
@@ -58,20 +64,26 @@ def equals_and_matches(field: str, value: str, text_col: str, pattern: str) -> C
 def project_paths(df: DataFrame, paths: list[str], keep_id: str | None = "_id") -> DataFrame:
     """Keep the named paths with their nesting, e.g. ``account.friends_count`` stays under
     ``account``; the id column stays unless ``keep_id`` is None."""
-    top: dict[str, list[str]] = {}
-    for p in paths:
-        head, _, rest = p.partition(".")
-        top.setdefault(head, [])
-        if rest:
-            top[head].append(rest)
-    cols = [F.col(keep_id)] if keep_id and keep_id not in top else []
-    for head, subs in top.items():
-        if not subs:
-            cols.append(F.col(head))
-        else:
-            cols.append(F.when(F.col(head).isNull(), F.lit(None)).otherwise(
-                F.struct(*[F.col(f"{head}.{s}").alias(s) for s in subs])).alias(head))
-    return df.select(*cols)
+    cols = _nested(paths)
+    return df.select(*([F.col(keep_id)] if keep_id and keep_id not in {p.partition(".")[0] for p in paths} else []), *cols)
+
+
+def _nested(paths: list[str], outer: str = "") -> list[Column]:
+    """A column for each first part of ``paths``, which lie within the field ``outer``.
+
+    A field asked for whole stays whole, and a null one null.
+    """
+    parts: dict[str, list[str]] = {}
+    for path in paths:
+        head, _, rest = path.partition(".")
+        parts.setdefault(head, []).append(rest)
+    cols = []
+    for head, rest in parts.items():
+        value = F.col(outer + head)
+        if "" not in rest:
+            value = F.when(value.isNotNull(), F.struct(*_nested(rest, f"{outer}{head}.")))
+        cols.append(value.alias(head))
+    return cols
 
 
 def argmax_by(df: DataFrame, value_col: str, key_col: str) -> DataFrame:

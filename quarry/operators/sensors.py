@@ -43,16 +43,15 @@ def distinct_readings(rows: DataFrame, watermark: str | None = None) -> DataFram
     return rows.dropDuplicates(["station", "line"])
 
 
-def timely(rows: DataFrame, bound: str) -> DataFrame:
-    """Readings received at their own time or up to ``bound`` (such as "1 minute") later.
+def timely(rows: DataFrame, bound: str, at: str = "event_ts") -> DataFrame:
+    """Rows received at their own time (``at``) or up to ``bound`` (such as "1 minute") later.
 
-    ``rows`` must still have received_at. Of a stream read in order of arrival, no reading left
+    ``rows`` must still have received_at. Of a stream read in order of arrival, no row left
     here is older than the newest one before it by more than the bound, so a watermark of just
     over the bound drops none of them, however the stream is cut into batches.
     """
-    late = F.col("received_at") > F.col("event_ts") + F.expr(f"INTERVAL {bound}")
-    kept = rows.filter((F.col("received_at") >= F.col("event_ts")) & ~late)
-    return kept.withWatermark("event_ts", f"{bound} 1 second")
+    latest = F.col(at) + F.expr(f"INTERVAL {bound}")
+    return rows.filter(F.col("received_at").between(F.col(at), latest)).withWatermark(at, f"{bound} 1 second")
 
 
 def sliding_windows(rows: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import clicks as ops
-from quarry.session import shared_dir
+from quarry.session import run_dir, shared_dir
 from quarry.sources.event_table import merge_events, read_event_table
-from quarry.sources.tables import SCHEMAS, read_table
+from quarry.sources.tables import SCHEMAS, read_table, table_path
+from quarry.streaming import click_stream
+from quarry.streaming.sensor_stream import FILES_PER_TRIGGER
 
 # The three logs and the id of one event in each.
 LOG_IDS = {"gameclicks": "click_id", "adclicks": "ad_click_id", "buyclicks": "tx_id"}
@@ -106,6 +108,17 @@ def player_retention(spark: SparkSession, folder: str) -> DataFrame:
     return ops.retention(_log(spark, folder, "gameclicks"))
 
 
+def stream_purchases_after_ads(spark: SparkSession, folder: str, within: str = "5 minutes", bound: str = "10 minutes",
+                               work_dir: str | None = None) -> DataFrame:
+    """Run the stream that pairs purchases with the ad clicks shortly before them, and return the pairs."""
+    work_dir = work_dir or run_dir(spark, "purchases_after_ads")
+    query = click_stream.start_purchases_after_ads(
+        spark, table_path(folder, "adclicks"), table_path(folder, "buyclicks"), f"{work_dir}/pairs",
+        f"{work_dir}/checkpoint", within, bound, max_files_per_trigger=FILES_PER_TRIGGER)
+    query.awaitTermination()
+    return spark.read.schema(click_stream.PURCHASES_AFTER_ADS).parquet(f"{work_dir}/pairs")
+
+
 def click_log_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the game click log, in no set order."""
     return _log(spark, folder, "gameclicks").limit(n)
@@ -180,3 +193,9 @@ WITH d AS (SELECT DISTINCT user_id, ts::DATE AS day FROM gameclicks),
     f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM d),
     c AS (SELECT cohort_day, (day - cohort_day)::INT AS days_later, count(*) AS players FROM f GROUP BY ALL)
 SELECT *, players / max(players) FILTER (WHERE days_later = 0) OVER (PARTITION BY cohort_day) AS share FROM c"""
+
+STREAM_PURCHASES_AFTER_ADS_SQL = f"""WITH {_DEDUP},
+    ta AS (SELECT * FROM a WHERE received_at BETWEEN ts AND ts + INTERVAL 10 MINUTE),
+    tb AS (SELECT * FROM b WHERE received_at BETWEEN ts AND ts + INTERVAL 10 MINUTE)
+SELECT ad_click_id, tx_id, ta.session_id, ad_id, price
+FROM ta JOIN tb ON ta.session_id = tb.session_id AND tb.ts BETWEEN ta.ts AND ta.ts + INTERVAL 5 MINUTE"""

@@ -9,6 +9,7 @@ a CSV file, as the analysis hands them over.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
@@ -130,6 +131,38 @@ def low_humidity_forecast(spark: SparkSession, folder: str, model_path: str | No
         "station", "day", "prediction")
 
 
+def humidity_tree_tuning(spark: SparkSession, folder: str, depths: tuple[int, ...] = tuple(range(1, 11)),
+                         folds: int = 5) -> DataFrame:
+    """Cross-validated accuracy of the humidity tree for each depth limit, and the limit to choose.
+
+    Only training rows take part. A row's fold follows from its number and the seed. The small
+    fits run as concurrent jobs on cached rows; one count of correct rows for each comes back.
+    """
+    rows = complete_labelled(spark, folder).filter(F.col("side") == "train").withColumn(
+        "fold", F.pmod(features.split_position(F.col("number"), SEED), F.lit(folds)))
+    rows = rows.select(*FEATURES, "label", "fold").persist()
+    try:
+        n = rows.count()
+
+        def correct(job: tuple[int, int]) -> int:
+            depth, fold = job
+            others = rows.filter(F.col("fold") != fold)
+            if others.isEmpty():
+                return 0
+            model = classify.train_tree(others, FEATURES, "label", max_depth=depth, min_instances=20, seed=SEED)
+            return model.transform(rows.filter(F.col("fold") == fold)).filter("prediction = label").count()
+
+        jobs = [(depth, fold) for depth in depths for fold in range(folds)]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            counts = list(pool.map(correct, jobs))
+    finally:
+        rows.unpersist()
+    right = {depth: sum(c for (d, _), c in zip(jobs, counts) if d == depth) for depth in depths}
+    best = max(right, key=lambda depth: (right[depth], -depth))
+    return spark.createDataFrame([(depth, right[depth] / n if n else None, depth == best) for depth in depths],
+                                 "max_depth int, accuracy double, chosen boolean")
+
+
 # DuckDB statements stating the same results over the raw tables, for tests.
 BINARIZE_HUMIDITY_LABEL_SQL = """
 SELECT number, relative_humidity_3pm AS value,

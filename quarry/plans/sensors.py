@@ -9,10 +9,7 @@ from quarry.operators import sensors
 from quarry.session import run_dir, written
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import sensor_stream
-
-#: Files of the landing folder that one micro-batch takes at most, so that a backlog is worked
-#: off in steps.
-FILES_PER_TRIGGER = 1000
+from quarry.streaming.sensor_stream import FILES_PER_TRIGGER
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

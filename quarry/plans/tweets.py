@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import documents as ops
@@ -77,6 +77,15 @@ def top_friends_author(spark: SparkSession, folder: str, location: str = DEFAULT
     return ops.argmax_by(rows, "friends_count", "_id")
 
 
+def daily_top_hashtags(spark: SparkSession, folder: str, most: int = 3) -> DataFrame:
+    """The ``most`` used hashtags of each UTC day, by the number of tweets that have them."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    tags = _tweets(spark, folder).select(day.alias("day"), F.explode(ops.hashtags("tweet_text")).alias("hashtag"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("tweets"), "hashtag"))
+    return (tags.groupBy("day", "hashtag").agg(F.count("*").alias("tweets")).withColumn("place", place)
+            .filter(F.col("place") <= most).select("day", "place", "hashtag", "tweets"))
+
+
 def tweet_lookup(spark: SparkSession, folder: str, tweet_id: str | None = None) -> DataFrame:
     """Author name of the tweet with ``tweet_id``.
 
@@ -132,3 +141,9 @@ FROM tweets"""
 
 TWEET_LOOKUP_SQL = f"""
 SELECT _id, user_name FROM tweets WHERE _id = (SELECT _id FROM ({TOP_FRIENDS_AUTHOR_SQL}))"""
+
+DAILY_TOP_HASHTAGS_SQL = r"""
+WITH t AS (SELECT _id, created_at::DATE AS day, unnest(regexp_extract_all(tweet_text, '#([\pL\p{Nd}_]+)', 1)) AS tag FROM tweets),
+    c AS (SELECT day, lower(tag) AS hashtag, count(DISTINCT _id) AS tweets FROM t GROUP BY ALL),
+    p AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY tweets DESC, hashtag)::INT AS place FROM c)
+SELECT day, place, hashtag, tweets FROM p WHERE place <= 3"""

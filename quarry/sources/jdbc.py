@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.sources.tables import GAMECLICKS
 
 
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
@@ -18,6 +22,17 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, low
                            numPartitions=partitions, properties=properties or {})
 
 
+def declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` with the columns, names and types of ``schema``.
+
+    Databases return names in their own case and types of their own, such as decimals for
+    whole numbers; columns are found by name whatever its case.
+    """
+    names = {name.lower(): name for name in rows.columns}
+    return rows.select(*[F.col(f"`{names[field.name.lower()]}`").cast(field.dataType).alias(field.name)
+                         for field in schema.fields])
+
+
 def read_click_log_jdbc(spark: SparkSession, url: str, table: str = "gameclicks", lower: int | None = None,
                         upper: int | None = None, partitions: int = 8,
                         properties: dict[str, str] | None = None) -> DataFrame:
@@ -33,4 +48,5 @@ def read_click_log_jdbc(spark: SparkSession, url: str, table: str = "gameclicks"
         upper = bounds["HI"] if "HI" in bounds else bounds["hi"]
         if lower is None:
             lower, upper = 0, 0
-    return read_jdbc_ranges(spark, url, table, "click_id", int(lower), int(upper), partitions, properties)
+    rows = read_jdbc_ranges(spark, url, table, "click_id", int(lower), int(upper), partitions, properties)
+    return declared(rows, GAMECLICKS)

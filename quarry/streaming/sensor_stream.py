@@ -26,10 +26,20 @@ from pyspark.sql import types as T
 from quarry.operators import sensors
 from quarry.sources.tables import SENSOR_FEED
 
+#: Files of a landing folder that one micro-batch takes at most, so that a backlog is worked off
+#: in steps.
+FILES_PER_TRIGGER = 1000
+
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed at ``path`` as a stream: a landing folder of Parquet files, or one file."""
-    reader = spark.readStream.schema(SENSOR_FEED)
+    """The feed at ``path`` as a stream."""
+    return table_stream(spark, path, SENSOR_FEED, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table that grows at ``path`` as a stream: a landing folder of Parquet files, or one file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -85,7 +95,7 @@ def _committed_attempts(spark: SparkSession, out_dir: str) -> dict[int, str]:
     return found
 
 
-def _versioned_sink(out_dir: str):
+def versioned_sink(out_dir: str):
     """foreachBatch sink writing each trigger's updated rows under ``batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -115,7 +125,7 @@ def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], schema)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _run(query_writer, checkpoint: str, available_now: bool, trigger: str | None):
+def run_query(query_writer, checkpoint: str, available_now: bool, trigger: str | None):
     writer = query_writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -139,8 +149,8 @@ def start_window_stats(spark: SparkSession, source: str, out_dir: str, checkpoin
     else:
         rows = sensors.distinct_readings(sensors.readings(feed), watermark)
     stats = sensors.window_stats(rows)
-    writer = stats.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir))
-    return _run(writer, checkpoint, available_now, trigger)
+    writer = stats.writeStream.outputMode("update").foreachBatch(versioned_sink(out_dir))
+    return run_query(writer, checkpoint, available_now, trigger)
 
 
 def start_window_values(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -150,8 +160,8 @@ def start_window_values(spark: SparkSession, source: str, out_dir: str, checkpoi
     rows = sensors.distinct_readings(sensors.readings(feed_stream(spark, source, max_files_per_trigger)),
                                      watermark)
     values = sensors.window_values(rows)
-    writer = values.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir))
-    return _run(writer, checkpoint, available_now, trigger)
+    writer = values.writeStream.outputMode("update").foreachBatch(versioned_sink(out_dir))
+    return run_query(writer, checkpoint, available_now, trigger)
 
 
 def start_record_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -160,7 +170,7 @@ def start_record_ingest(spark: SparkSession, source: str, table: str, checkpoint
     """Start decoding the feed into an append-only Parquet table (exactly once)."""
     records = sensors.decode_records(feed_stream(spark, source, max_files_per_trigger))
     writer = records.writeStream.format("parquet").outputMode("append").option("path", table)
-    return _run(writer, checkpoint, available_now, trigger)
+    return run_query(writer, checkpoint, available_now, trigger)
 
 
 _WINDOW_KEYS = [T.StructField("station", T.StringType()), T.StructField("window_start", T.TimestampType()),

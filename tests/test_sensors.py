@@ -64,31 +64,31 @@ def test_epoch_beyond_the_range_of_timestamps(spark):
 def test_malformed_lines_and_fields(spark):
     # Made-up feed lines with the kinds of damage the station sends.
     feed = _feed(spark, [
-        "1419408015 0R1,Dm=066D",          # space instead of tab
+        "1772323015 0R1,Dm=271D",          # space instead of tab
         "",                                 # empty
         "hello world",                      # not a record
-        "1419408015\t0R1,Dm=06",            # truncated: no unit
-        "1419408015\t0R1,Dn=#D,Dm=7#,Sx=-1.5M,Q=1D,Ta=1.C,Dx=12DD",  # bad fields among good ones
-        "1419408015\t0R5",                  # type only
-        "x1419408015\t0R1,Dm=3D",           # junk before the epoch
+        "1772323015\t0R1,Dm=06",            # truncated: no unit
+        "1772323015\t0R1,Dn=#D,Dm=7#,Sx=-1.5M,Q=1D,Ta=1.C,Dx=12DD",  # bad fields among good ones
+        "1772323015\t0R5",                  # type only
+        "x1772323015\t0R1,Dm=3D",           # junk before the epoch
     ])
     got = sorted((r["seq_no"], r["field_pos"], r["key"], r["value"], r["unit"]) for r in ops.decode_records(feed).collect())
     assert got == [(4, 2, "Dm", 7.0, "#"), (4, 3, "Sx", -1.5, "M")]
     dirs = {r["seq_no"]: (r["dir"], r["event_ts"]) for r in ops.wind_direction_rows(feed).collect()}
-    assert dirs[0][0] == 66 and dirs[0][1] is None
+    assert dirs[0][0] == 271 and dirs[0][1] is None
     assert dirs[3][0] == 6 and dirs[4][0] == 7 and dirs[6][1] is None
 
 
 def test_repeats_count_once_and_boundaries(spark):
     feed = _feed(spark, [
-        "1419408010\t0R1,Dm=100D",   # on a window boundary
-        "1419408010\t0R1,Dm=100D",   # sent again
-        "1419408019\t0R1,Dm=200D",
-        "1419408040\t0R1,Dm=300D",   # after a gap longer than a window
+        "1772323010\t0R1,Dm=100D",   # on a window boundary
+        "1772323010\t0R1,Dm=100D",   # sent again
+        "1772323019\t0R1,Dm=200D",
+        "1772323040\t0R1,Dm=300D",   # after a gap longer than a window
     ])
     wins = {r["window_start"].timestamp(): r["readings"] for r in
             ops.window_stats(ops.distinct_readings(ops.readings(feed))).collect()}
-    assert wins == {1419408005: 1, 1419408010: 2, 1419408015: 1, 1419408035: 1, 1419408040: 1}
+    assert wins == {1772323005: 1, 1772323010: 2, 1772323015: 1, 1772323035: 1, 1772323040: 1}
 
 
 def _land(spark, folder, lines, station, start):
@@ -102,7 +102,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
                   sensor_stream.start_record_ingest(spark, landing, table, tck)):
         start.awaitTermination()
     # A late line for an old window, a repeat, and a new station arrive before the restart.
-    _land(spark, landing, SAMPLE[3:] + [SAMPLE[0], "1419408001\t0R1,Dm=010D"], "s1", 100)
+    _land(spark, landing, SAMPLE[3:] + [SAMPLE[0], "1772323001\t0R1,Dm=010D"], "s1", 100)
     _land(spark, landing, SAMPLE, "s2", 200)
     sensor_stream.start_window_stats(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
     sensor_stream.start_record_ingest(spark, landing, table, tck).awaitTermination()
@@ -125,21 +125,21 @@ def test_stream_equals_batch_on_feed(spark, odd, scratch):
 
 def test_watermark_drops_only_lines_behind_it(spark, scratch):
     landing, out, ck = (f"{scratch}/{n}" for n in ("landing", "out", "ck"))
-    _land(spark, landing, ["1419408100\t0R1,Dm=100D", "1419408200\t0R1,Dm=200D"], "s1", 0)
+    _land(spark, landing, ["1772323100\t0R1,Dm=100D", "1772323200\t0R1,Dm=200D"], "s1", 0)
     q = sensor_stream.start_window_stats(spark, landing, out, ck, watermark="30 seconds")
     q.awaitTermination()
     # One line 10 s behind the newest reading (kept) and one 150 s behind it (dropped).
-    _land(spark, landing, ["1419408190\t0R1,Dm=190D", "1419408050\t0R1,Dm=50D"], "s1", 10)
+    _land(spark, landing, ["1772323190\t0R1,Dm=190D", "1772323050\t0R1,Dm=50D"], "s1", 10)
     sensor_stream.start_window_stats(spark, landing, out, ck, watermark="30 seconds").awaitTermination()
     got = {r["window_start"].timestamp(): (r["readings"], r["min_dir"]) for r in
            sensor_stream.window_stats_table(spark, out).collect()}
-    assert got[1419408185] == (1, 190) and got[1419408190] == (1, 190)
-    assert 1419408050 not in got and 1419408045 not in got
+    assert got[1772323185] == (1, 190) and got[1772323190] == (1, 190)
+    assert 1772323050 not in got and 1772323045 not in got
 
 
 def test_repeated_key_in_a_line(spark):
     # A made-up line carrying the same key twice.
-    feed = _feed(spark, ["1419408015\t0R1,Dm=010D,Sm=1.0M,Dm=020D"])
+    feed = _feed(spark, ["1772323015\t0R1,Dm=010D,Sm=1.0M,Dm=020D"])
     assert [r["dir"] for r in ops.wind_direction_rows(feed).collect()] == [10]
     got = sorted((r["field_pos"], r["key"], r["value"]) for r in ops.decode_records(feed).collect())
     assert got == [(1, "Dm", 10.0), (2, "Sm", 1.0), (3, "Dm", 20.0)]

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import types as T
 
 from quarry.sources.delimited import read_commented_lines, read_csv, write_csv
+from quarry.sources.jdbc import declared
+from quarry.sources.tables import GAMECLICKS
 from quarry.sources.text import read_lines, read_word_count_text, write_delimited_text
 
 FIELDS = [("place_id", T.IntegerType()), ("name", T.StringType()), ("population", T.LongType())]
@@ -49,3 +51,12 @@ def test_csv_round_trip_keeps_null_and_nan(spark, scratch):
         write_csv(spark.createDataFrame([(1, "a\nb", None)], schema), f"{scratch}/broken")
     inferred = read_csv(spark, f"{scratch}/csv")
     assert dict(inferred.dtypes)["k"] in ("int", "bigint")
+
+
+def test_database_rows_get_the_declared_columns(spark):
+    # Made up: names in capitals, whole numbers as decimals and a column the log does not have.
+    rows = spark.range(1).selectExpr("CAST(7 AS DECIMAL(38, 0)) AS CLICK_ID", "1 AS EXTRA", *[
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name.upper()}" for f in GAMECLICKS.fields[1:]])
+    got = declared(rows, GAMECLICKS)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in GAMECLICKS]
+    assert got.first()["click_id"] == 7

@@ -11,6 +11,7 @@ from quarry.sources.tables import TWEETS
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
+    (plan.daily_top_hashtags, plan.DAILY_TOP_HASHTAGS_SQL, ["day", "place", "hashtag", "tweets"]),
     (plan.located_tweet_count, plan.LOCATED_TWEET_COUNT_SQL, ["located"]),
     (plan.followers_exceed_friends_count, plan.FOLLOWERS_EXCEED_FRIENDS_COUNT_SQL, ["tweets"]),
     (plan.tweets_with_substring, plan.TWEETS_WITH_SUBSTRING_SQL, ["tweet_text"]),
@@ -96,3 +97,17 @@ def test_projection_without_the_id(spark, odd):
     got = plan.tweet_field_projection(spark, odd, keep_id=False)
     assert got.columns == ["account"]
     assert_same_rows(got, plan.tweet_field_projection(spark, odd).select("account"), ["account"])
+
+
+def test_projection_keeps_deep_nesting(spark):
+    rows = spark.createDataFrame([(1, ((5, "x"), 2)), (2, (None, 3)), (3, None)],
+                                 "_id int, a struct<b:struct<c:int,d:string>,e:int>")
+    got = ops.project_paths(rows, ["a.b.c", "a.e"])
+    assert got.schema["a"].dataType.simpleString() == "struct<b:struct<c:int>,e:int>"
+    assert [r.asDict(True)["a"] for r in got.orderBy("_id").collect()] == [{"b": {"c": 5}, "e": 2}, {"b": None, "e": 3}, None]
+
+
+def test_hashtags(spark):
+    # Made-up texts.
+    rows = spark.createDataFrame([("##Été_1! x#b #B #-",), (None,), ("no tags #",)], "t string")
+    assert [r[0] for r in rows.select(ops.hashtags("t")).collect()] == [["été_1", "b"], None, []]
