@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -15,10 +16,26 @@ from pyspark.sql import types as T
 from quarry.llm.tables import documents, stored, with_text_columns
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space so long that the pattern can't take it, in characters that it takes for white space.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Lengths whose running sums are computed in one group.
 GROUPED_LENGTHS = 1024
 
 
+def count_tokens(coder: tiktoken.Encoding, text: str) -> int:
+    """The length of a text in tokens.
+
+    The pattern takes white space as one piece, less its last character where a word follows.
+    Long runs are cut out by that rule and encoded by themselves.
+    """
+    n = at = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        n += len(coder.encode_ordinary(text[at:run.start()])) + len(coder._encode_single_piece(text[run.start():end]))
+        at = end
+    return n + len(coder.encode_ordinary(text[at:]))
+
+
 def with_length(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with n_tokens, the length of each text in tokens; null counts as empty.
 
@@ -31,7 +48,7 @@ def with_length(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Dat
         pairs = (line.split() for line in ranks.value.splitlines() if line)
         coder = tiktoken.Encoding("ranks", pat_str=_SPLIT, special_tokens={},
                                   mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-        return lambda texts: [pa.array([len(coder.encode_ordinary(t.as_py() or "")) for t in texts], pa.int64())]
+        return lambda texts: [pa.array([count_tokens(coder, t.as_py() or "") for t in texts], pa.int64())]
 
     return with_text_columns(docs, text_col, {"n_tokens": T.LongType()}, start)
 
