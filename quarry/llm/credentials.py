@@ -33,8 +33,6 @@ TOKEN = "token"
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}(?![A-Za-z0-9_-])")
 #: Bits per character that a random token has at least.
 LEAST_ENTROPY = 3.5
-#: A secret of one owner in more repositories than this is labelled as widely copied.
-MOST_REPOSITORIES = 25
 
 _SPANS = "array<struct<start:long,place:int,label:string,secret:string>>"
 _FOUND = f"row_key long, id long, owner string, repository string, spans {_SPANS}"
@@ -50,9 +48,14 @@ def spans_of(text: str) -> list[tuple[int, int, str, str]]:
     """Start, place of the kind, ``kind:start:end`` and a digest of the secret, in order."""
     found = [(m.start(), place, m.end(), kind, m[group]) for place, (kind, (pattern, group, least))
              in enumerate(KINDS.items()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(start, end) for start, _, end, _, _ in found]
-    found += [(m.start(), len(KINDS), m.end(), TOKEN, m[0]) for m in _TOKEN.finditer(text)
-              if _random(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)]
+    # Both lists go by their starts, so one walk tells which tokens lie apart from all spans.
+    taken, next_span, reached = sorted((start, end) for start, _, end, _, _ in found), 0, 0
+    for m in _TOKEN.finditer(text):
+        while next_span < len(taken) and taken[next_span][0] < m.end():
+            reached = max(reached, taken[next_span][1])
+            next_span += 1
+        if reached <= m.start() and _random(m[0]):
+            found.append((m.start(), len(KINDS), m.end(), TOKEN, m[0]))
     return [(start, place, f"{kind}:{start}:{end}", hashlib.sha256(secret.encode()).hexdigest()[:32])
             for start, place, end, kind, secret in sorted(found)]
 
@@ -75,8 +78,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``id_col``; n_assign, n_access and n_hex; base_spans and spans, which list
     ``kind:start:end`` by start and then kind, joined by commas (positions in code points,
-    ends exclusive), base_spans without the random tokens; and n_owner_specific and
-    n_widely_copied, the spans by ownership of their secret. Null texts count as empty and
+    ends exclusive), base_spans without the random tokens; ownership, a label for each of the
+    spans, ``specific`` if one owner alone has the secret, else ``copied``; n_repositories, the
+    number of repositories with each secret; and n_owner_specific and n_widely_copied, the
+    spans by label. Null texts count as empty and
     have none. A null owner counts as one owner. Without ``repository_col`` each text is a
     repository of its own, and rows with equal texts are copies of one. Repeated rows are
     scanned each for itself.
@@ -92,15 +97,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     owned = (each.groupBy("secret", "owner", "repository").agg(F.count("*").alias("n"))
              .groupBy("secret", "owner").agg(F.count("*").alias("n"))
              .groupBy("secret").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")))
-    specific = (F.col("n_owners") == 1) & (F.col("n_repositories") <= MOST_REPOSITORIES)
+    specific = F.col("n_owners") == 1
     judged = (with_group_columns(each, ["secret"], "row_key", owned)
               .withColumn("specific", specific)
               .groupBy("row_key").agg(
-                  F.sort_array(F.collect_list(F.struct("start", "place", "label"))).alias("all_spans"),
+                  F.sort_array(F.collect_list(F.struct(
+                      "start", "place", "label", F.when(F.col("specific"), "specific").otherwise("copied").alias("ownership"),
+                      "n_repositories"))).alias("all_spans"),
                   F.count_if("specific").alias("n_specific"), F.count("*").alias("n_spans")))
 
-    def listed(spans: str) -> F.Column:
-        return F.coalesce(F.array_join(F.transform(spans, lambda s: s["label"]), ","), F.lit(""))
+    def listed(spans: str, field: str = "label") -> F.Column:
+        return F.coalesce(F.array_join(F.transform(spans, lambda s: s[field]), ","), F.lit(""))
 
     def count(place: int) -> F.Column:
         return F.size(F.filter("spans", lambda s: s["place"] == place)).cast("long")
@@ -109,12 +116,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         F.filter("spans", lambda s: s["place"] < len(KINDS)).alias("base"))
     return base.join(judged, "row_key", "left").select(
         F.col("id").alias(id_col), *[f"n_{kind}" for kind in KINDS], listed("base").alias("base_spans"),
-        listed("all_spans").alias("spans"), F.coalesce("n_specific", F.lit(0)).alias("n_owner_specific"),
+        listed("all_spans").alias("spans"), listed("all_spans", "ownership").alias("ownership"),
+        F.coalesce(F.transform("all_spans", lambda s: s["n_repositories"]), F.array().cast("array<long>"))
+        .alias("n_repositories"), F.coalesce("n_specific", F.lit(0)).alias("n_owner_specific"),
         F.coalesce(F.col("n_spans") - F.col("n_specific"), F.lit(0)).alias("n_widely_copied"))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in all documents; a document's source is its owner."""
     return find_secrets(documents(spark, sf_dir)).select(
-        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans",
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "ownership",
         "n_owner_specific", "n_widely_copied")
