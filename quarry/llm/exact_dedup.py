@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import documents, stored, with_group_totals
+from quarry.llm.tables import documents, stored, with_group_totals, unused_name
 
 #: Shortest and longest chunk in bytes; a cut follows about every ``2 ** CUT_BITS`` bytes.
 MIN_CHUNK, MAX_CHUNK, CUT_BITS = 256, 1 << 16, 11
@@ -107,10 +107,11 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     dropped = (exact_duplicates(docs, id_col, text_col).filter(~F.col(id_col).eqNullSafe(F.col("keep_id")))
                .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")))
-    rows = docs.withColumn("_text", F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"), 256))
-    same = (rows[id_col] == dropped["dropped_id"]) & (rows["_text"] == dropped["dropped_text"])
+    digest = unused_name(docs, "text_digest")
+    rows = docs.withColumn(digest, F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"), 256))
+    same = (rows[id_col] == dropped["dropped_id"]) & (rows[digest] == dropped["dropped_text"])
     return (rows.join(dropped.hint("shuffle_hash"), same, "left_anti")
-            .dropDuplicates([id_col, "_text"]).drop("_text"))
+            .dropDuplicates([id_col, digest]).drop(digest))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,17 @@ def _position(*values: Column) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 40)) / float(1 << 40)
 
 
+def pass_places(row_id: Column, reads: Column, seed: int = 0) -> Column:
+    """Where a row stands, from 0 to 1, in each of the passes that read it.
+
+    In each pass the blocks stand in another order, and so do the documents of a block.
+    """
+    block = F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(BLOCKS))
+    places = F.transform(F.sequence(F.lit(1), reads.cast("int")), lambda k: (
+        F.pmod(F.xxhash64(block, k, F.lit(seed)), F.lit(1 << 20)) + _position(row_id, k)) / float(1 << 20))
+    return F.when(reads > 0, places).otherwise(F.array().cast("array<double>"))
+
+
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
             budget: int | None = None, repetition: float | None = REPETITION, entropy: float | None = None,
             seed: int = 0) -> DataFrame:
@@ -103,11 +114,8 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
             .select("key", "block", "weight", "passes", "part"))
     read = F.col("passes") + (_position(F.col("id"), F.lit(seed + 1)) < F.col("part")).cast("long")
     chosen = with_group_columns(rows, ["key", "block"], "id", plan).withColumn("read", read.cast("int"))
-    # In each pass the blocks stand in another order, and so do the documents of a block.
-    places = F.transform(F.sequence(F.lit(1), F.col("read")), lambda k: (
-        F.pmod(F.xxhash64("block", k, F.lit(seed)), F.lit(1 << 20)) + _position(F.col("id"), k)) / float(1 << 20))
     return chosen.select(F.col("id").alias(id_col), "source", "n_words", "weight",
-                         F.when(F.col("read") > 0, places).otherwise(F.array().cast("array<double>")).alias("places"))
+                         pass_places(F.col("id"), F.col("read"), seed).alias("places"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.tables import documents, stored, with_group_columns, with_group_totals
+from quarry.llm.tables import discard, documents, stored, with_group_columns, with_group_totals
 from quarry.llm.wordhash import WHITE_SPACE, mix, text_slices
 
 #: Most tokens that a document may ask its partners to share.
@@ -224,8 +224,8 @@ def _around_stars(stars: DataFrame, percent: int) -> DataFrame:
     near = stored(stars.filter("differ is not null").select(
         F.col("a").alias("id"), F.col("b").alias("star"), F.col("n_a").alias("n"), "differ"), "differences")
     members = near.groupBy("star").agg(F.count("*").alias("members"))
-    usual = (near.select("star", F.explode("differ").alias("token")).groupBy("star", "token").agg(F.count("*").alias("k"))
-             .join(members, "star").filter("2 * k > members").groupBy("star").agg(F.collect_list("token").alias("usual")))
+    counts = near.select("star", F.explode("differ").alias("token")).groupBy("star", "token").agg(F.count("*").alias("k"))
+    usual = (with_group_columns(counts, ["star"], "token", members).filter("2 * k > members").groupBy("star").agg(F.collect_list("token").alias("usual")))
     usual = members.join(usual, "star", "left").select(
         "star", F.coalesce("usual", F.array().cast("array<bigint>")).alias("usual"))
     changed = with_group_columns(near, ["star"], "id", usual).select("id", "star", "n", F.concat(
@@ -317,7 +317,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     about = (published.select("id", "n", "matches", "central", "last", F.size("prefix").alias("published"))
              .join(entries.groupBy("id").agg(F.count("*").alias("listed")), "id")
              .withColumn("usable", F.col("n") - F.col("published") + F.col("listed")).drop("published", "listed"))
-    entries = stored(entries.join(about, "id"), "entries")
+    listed, entries = entries, stored(entries.join(about, "id"), "entries")
+    discard(listed)
 
     # Two documents that are similar to a third are at least so similar to each other.
     near_percent = max(0, 2 * percent - 100)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import documents
+from quarry.llm.tables import documents, unused_name
 
 #: ASCII white space; everything else belongs to words.
 SPACES = " \t\n\x0b\f\r"
@@ -93,11 +93,12 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             (F.length(t) - _count_of(SPACES, t)).cast("long").alias("word_chars"),
             _count_of(SYMBOLS, t).cast("long").alias("n_symbols"))
 
-    found = docs.withColumn("_measured", _bind(text, ledger)).withColumns({
-        "n_words": F.col("_measured.w.n_words"), "word_chars": F.col("_measured.word_chars"),
-        "n_symbols": F.col("_measured.n_symbols"), "n_lines": F.col("_measured.l.n_lines"),
-        "n_dup_lines": F.col("_measured.l.n_dup_lines"),
-        "n_repeat_words": F.col("_measured.w.n_repeat_words")}).drop("_measured")
+    name = unused_name(docs, "measured")
+    measured = F.col(name)
+    found = docs.withColumn(name, _bind(text, ledger)).withColumns({
+        "n_words": measured["w"]["n_words"], "word_chars": measured["word_chars"], "n_symbols": measured["n_symbols"],
+        "n_lines": measured["l"]["n_lines"], "n_dup_lines": measured["l"]["n_dup_lines"],
+        "n_repeat_words": measured["w"]["n_repeat_words"]}).drop(name)
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
     return found.withColumn("failed_rules", reduce(Column.bitwiseOR, bits).cast("long"))
 

@@ -206,8 +206,8 @@ def identity_error(vectors: DataFrame, model: Whitening, most: int, column: str
 def whiten(rows: DataFrame, model: Whitening, most: int, id_col: str, column: str = "vector") -> DataFrame:
     """``id_col``, deviation and whitened (an array of ``most`` components at most) of each row.
 
-    The deviation is the exact sum over all dimensions of (n * x - sum)**2. Components
-    without variance are null. Rows of another length than the model's are left out.
+    The deviation is the exact sum over all dimensions of (n * x - sum)**2, null beyond the
+    range of a long. Components without variance are null. Rows of another length than the model's are left out.
     """
     length, n, sums = len(model.sums), model.n, model.sums
     centre, weights = np.array([s / n for s in sums]), model.weights(most)
@@ -225,13 +225,13 @@ def whiten(rows: DataFrame, model: Whitening, most: int, id_col: str, column: st
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(x) + 1) * weights.shape[1], pa.int32()),
                     pa.array(whitened, pa.float64(), mask=np.isnan(whitened)))
-                deviations = pa.array([Decimal(int(d)) for d in (away * away).sum(1)], pa.decimal128(38, 0))
+                deviations = pa.array([int(d) if d < 2 ** 63 else None for d in (away * away).sum(1)], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), deviations, lists],
                                                  [id_col, "deviation", "whitened"])
 
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.select(id_col, column).mapInArrow(
-        compute, f"`{id_col}` {kind}, deviation decimal(38,0), whitened array<double>")
+        compute, f"`{id_col}` {kind}, deviation long, whitened array<double>")
 
 
 def whitened_components(rows: DataFrame, most: int = 4, scale: int = 256, id_col: str = "vec_id",
@@ -258,7 +258,7 @@ def whitened_components(rows: DataFrame, most: int = 4, scale: int = 256, id_col
     return (whiten(vectors, model, most, id_col)
             .select(id_col, "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select(id_col, (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
-                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    "deviation", "whitened",
                     shares[F.col("place")].alias("explained"),
                     F.lit(identity_error(distinct, model, most)).cast("double").alias("identity_error")))
 

@@ -145,9 +145,24 @@ def test_random_tokens_stay_however_many_hold_them(spark):
              (long, "c")]
     got = credentials.find_secrets(spark.createDataFrame(
         [(k, *row) for k, row in enumerate(texts)], "doc_id long, text string, source string")).collect()
-    assert {r["doc_id"]: (r["spans"], r["n_owner_specific"], r["n_widely_copied"]) for r in got} == {
-        k: (f"token:0:{300 if text == long else 21}", int(text in (copied, long)), int(text not in (copied, long)))
-        for k, (text, _) in enumerate(texts)}
+    two_owners = {shared, shared + " "}
+    assert {r["doc_id"]: (r["spans"], r["ownership"], r["n_owner_specific"], r["n_widely_copied"]) for r in got} == {
+        k: (f"token:0:{300 if text == long else 21}", "copied" if text in two_owners else "specific",
+            int(text not in two_owners), int(text in two_owners)) for k, (text, _) in enumerate(texts)}
+    assert {tuple(r["n_repositories"]) for r in got if r["doc_id"] > 31} == {(30,), (1,)}
+
+
+def test_spans_of_a_text_full_of_keys():
+    # Made-up credentials next to, within and apart from each other.
+    rng = random.Random(9)
+    parts = [lambda: "secret=" + rng.choice(["q7Zx93kLmP0vTr55YwBn2", "short", "0af3" * 9]), lambda: "b2Nf7Jg5Ty0Ue8Io4Pa6S",
+             lambda: "AKIA" + "A1B2" * 4, lambda: "0af3" * 8, lambda: "word"]
+    text = " ".join(rng.choice(parts)() for _ in range(500))
+    found = [label.split(":") for _, _, label, _ in credentials.spans_of(text)]
+    base = [(int(a), int(b)) for kind, a, b in found if kind != "token"]
+    tokens = [(m.start(), m.end()) for m in credentials._TOKEN.finditer(text) if credentials._random(m[0])]
+    assert [(int(a), int(b)) for kind, a, b in found if kind == "token"] == [
+        (a, b) for a, b in tokens if not any(c < b and a < d for c, d in base)]
 
 
 def test_mixture_keeps_every_document(docs, texts):
@@ -179,6 +194,19 @@ def test_frames_are_marked_by_whole_names():
                  "<nav><article>no</article></nav>") == ["a"]
 
 
+def test_open_paragraphs_and_compound_names():
+    # Made-up pages.
+    texts = lambda page: [text for _, text in page_text.page_blocks(page)]
+    assert texts("<article><p class=ad>no<p>a</article>") == ["a"]
+    assert texts("<article><ul><li class=ad>no<li>a<ul><li>b</ul>c</ul></article>") == ["a", "b", "c"]
+    assert texts("<article>a<div class='comment-list'>no</div><div id='comments-section'>no</div><p class='cookie-notice'>no"
+                 "<div class='ad-slot'>no</div>b</article>") == ["a", "b"]
+    assert texts("<div class=footer>no</div><div class='site-nav'>no</div><div role=complementary>no</div>a") == ["a"]
+    assert texts("<div class='has-sidebar'>a</div><div class='main-sidebar-wrap'>b</div><p id='share-price'>c") == ["a", "b", "c"]
+    assert texts("<article><header class='entry-header'>a</header><table><tr><td>b<td class=ad>no<td>c<tr><td>d</table></article>"
+                 ) == ["a", "b", "c", "d"]
+
+
 def test_page_text(spark):
     # Made-up pages; the last has no article, and its banner is also on the other one of its kind.
     share = "please subscribe to our weekly letter for more news today"
@@ -203,6 +231,28 @@ def test_page_text_keeps_copies_and_quotes(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == dict(enumerate(own))
 
 
+def test_token_lengths_of_long_white_space(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # Made up: a word before and after white space of some length, ending in a space or in another sign.
+    for size in (9_999, 10_000, 10_001, 200_000):
+        texts = [f"one{' ' * size}two", f"one{' ' * size}", f"{' ' * (size - 1)}\n!", f"{chr(0x2003) * size}two"]
+        rows = spark.createDataFrame([(t, 1) for t in texts], "text string, n_tokens int")
+        lengths = [r["n_tokens"] for r in token_lengths.with_length(rows, ranks).collect()]
+        if size < 10_000:
+            known = lengths
+        assert [n - m for n, m in zip(lengths, known)][:2] == [size - 9_999] * 2
+        assert lengths[2] - known[2] == size - 9_999 and lengths[3] > known[3] - 1
+    long = spark.createDataFrame([(f"one{' ' * 2_000_000}two",)], "text string")
+    assert token_lengths.with_length(long, ranks).first()["n_tokens"] == known[0] + 2_000_000 - 9_999
+
+
+def test_questions_to_the_histogram(spark):
+    lengths = [0, 3, 3, 5, 2000]
+    found = token_lengths.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
+    assert [token_lengths.quantile(found, q) for q in (0.2, 0.5, 0.8, 1)] == [0, 3, 5, 2000]
+    assert [token_lengths.truncated_total(found, n) for n in (0, 4, 5000)] == [0, 14 - 4 + 0 + 4, 2011]
+
+
 def test_length_histogram(spark):
     lengths = [0, 3, 3, 5, 2000, 2000, 5000, None]
     found = token_lengths.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
@@ -225,6 +275,28 @@ def test_held_out_accuracy(spark):
     assert found[1] > 0.75 and found[0] < 0.02
 
 
+def test_users_columns_stay(spark):
+    rows = spark.createDataFrame([(1, "a b", 5, 6), (2, "a b", 5, 6)], "doc_id long, text string, text_digest int, measured int")
+    assert [tuple(r) for r in exact_dedup.drop_duplicates(rows).collect()] == [(2, "a b", 5, 6)]
+    assert quality_rules.measure(rows).select("text_digest", "measured").distinct().collect() == [(5, 6)]
+
+
+def test_pipeline_encodes_the_mixture_in_order(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    # Made up: two sources of unlike size, a copy and a text that is too short.
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(30)) for _ in range(40)]
+    rows = [(k, t, "en", "small" if k < 4 else "large", len(t)) for k, t in enumerate(texts + [texts[0], "short"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = sorted(((r["pass"], r["place"], r["doc_id"], r["n_tokens"]) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()))
+    kept = spark.createDataFrame([r for r in rows if r[0] not in (0, 41)], "doc_id long, text string, lang string, source string, n_chars int")
+    lengths = {r["doc_id"]: r["n_tokens"] for r in bpe.encode_texts(kept, bpe.vocabulary_file()).collect()}
+    want = sorted((k, place, r["doc_id"], lengths[r["doc_id"]]) for r in mixing.mixture(kept).collect()
+                  for k, place in enumerate(r["places"]))
+    assert got == want and len(got) > len(lengths)
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     for found in (exact_dedup.exact_duplicates(none), near_dup.near_duplicates(none), quality_rules.measure(none),
