@@ -8,6 +8,7 @@ Parquet on shared storage and read back, so a failed run can be looked at stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import bpe, exact_dedup, mixing, near_dup, quality_rules
 from quarry.llm.tables import documents, stored
@@ -31,8 +32,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, n_tokens and token_ids of each document of the mixture."""
-    return bpe.encode_texts(docs, bpe.vocabulary_file()).select("doc_id", "source", "n_tokens", "token_ids")
+    """doc_id, source, n_tokens and token_ids of each document, once for each time the mixture reads it.
+
+    Training reads the rows by pass and place. A document is encoded once however often it is read.
+    """
+    once = docs.groupBy("doc_id", "source", "text").agg(F.count("*").alias("reads"))
+    places = mixing.pass_places(F.col("doc_id"), F.col("reads"))
+    return bpe.encode_texts(once, bpe.vocabulary_file()).select(
+        "doc_id", "source", F.posexplode(places).alias("pass", "place"), "n_tokens", "token_ids")
 
 
 STAGES = [
