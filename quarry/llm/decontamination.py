@@ -56,11 +56,10 @@ def passages(items: DataFrame, id_col: str, text_col: str, size: int = PASSAGE_W
 def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The stored index: (term, doc, place) for each place, from 1, of one of ``terms`` in a document.
 
-    The term ``END`` has one place in each document, the one after its last word.
+    The term ``END``, if asked for, has one place in each document, the one after its last word.
     """
     each = docs.select("doc", F.posexplode(_split(F.col("text"))).alias("place", "word")).filter("place > 0")
-    known = terms.union(terms.sparkSession.createDataFrame([(END,)], "term string"))
-    return stored(each.select(lowered(F.col("word")).alias("term"), "doc", "place").join(known, "term"), "word-index")
+    return stored(each.select(lowered(F.col("word")).alias("term"), "doc", "place").join(terms, "term"), "word-index")
 
 
 def rarest_terms(phrases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -111,7 +110,8 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = PASSAGE_WORDS,
     """
     phrases = stored(passages(items, "item", "text", size).groupBy("phrase").agg(F.collect_list("item").alias("items"))
                      .withColumn("number", F.monotonically_increasing_id()), "passages")
-    terms = stored(phrases.select(F.explode("phrase").alias("term")).distinct(), "passage-terms")
+    end = docs.sparkSession.range(1).select(F.lit(END).alias("term"))
+    terms = stored(phrases.select(F.explode("phrase").alias("term")).distinct().union(end), "passage-terms")
     index = index_terms(docs, terms)
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
     ranked = stored(rarest_terms(phrases.select("number", "phrase"), counts), "ranked-passages")
