@@ -121,11 +121,11 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = PASSAGE_WORDS,
     length = F.size("phrase")
     grouped = near.groupBy("doc").agg(F.collect_list(F.struct("start", length.alias("length"), "number", "phrase"))
                                       .alias("places"))
-    compared = docs.distinct().join(grouped, "doc").select("doc", F.explode(_bind(
+    compared = docs.join(grouped, "doc").select("doc", F.explode(_bind(
         words(F.col("text")), lambda w: F.transform("places", lambda p: F.struct(
             p["start"].alias("start"), p["length"].alias("length"), p["number"].alias("number"),
             ((p["start"] > 0) & (F.slice(w, F.greatest(p["start"], F.lit(1)), p["length"]) == p["phrase"]))
-            .alias("exact"))))).alias("p")).select("doc", "p.*")
+            .alias("exact"))))).alias("p")).select("doc", "p.*").distinct()
     return (compared if slack else compared.filter("exact"),
             phrases.select("number", F.explode("items").alias("item")), index)
 
