@@ -17,6 +17,10 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+#: Names of the folders that ``stored`` made in this process; each is unique.
+_made: set[str] = set()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back, which cuts its lineage.
 
@@ -24,15 +28,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before.
     """
     path = run_dir(df.sparkSession, job)
+    _made.add(path.rpartition("/")[2])
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete the files of tables that ``stored`` wrote, once no later table is made from them."""
+    """Delete the files of tables that ``stored`` wrote, once no later table is made from them.
+
+    Files that anything else wrote stay.
+    """
     for table in tables:
         context = table.sparkSession.sparkContext
         for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            if folder.rpartition("/")[2] not in _made:
+                continue
             path = context._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 

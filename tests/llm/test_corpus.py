@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (bpe, components, credentials, exact_dedup, language, mixing, near_dup, page_text,
-                        quality_rules, token_lengths, toxicity)
+                        quality_rules, tables, token_lengths, toxicity)
 
 SCHEMA = "doc_id long, text string, source string, lang string, kept string, n_words string, id string, times int"
 
@@ -215,20 +216,41 @@ def test_page_text(spark):
             (2, "http://a.example/2", f"<p>{share}</p><p>first own text</p>"),
             (3, "http://a.example/3", f"<p>{share}</p><script>x='</p>'</script><p>second own text</p>"), (4, None, None)]
     got = {r["page_id"]: r["text"] for r in page_text.main_text(
-        spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
-    assert got[1] == "T&T\none two three\nfour" and got[4] == ""
-    assert got[2].endswith("first own text") and got[3].endswith("second own text")
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "T&T\none two three\nfour", 2: "first own text", 3: "second own text", 4: ""}
 
 
-def test_page_text_keeps_copies_and_quotes(spark):
+@pytest.mark.parametrize("most_chars", [1, 8_000_000])  # each page in a group of its own, or all in one
+def test_page_text_keeps_copies_and_quotes(spark, most_chars):
     # Made-up pages without an article: a banner on all, a copy of the first, and a quote on two of four.
     banner = "please subscribe to our weekly letter for more news today"
     quote = "whoever quotes a whole sentence should not lose it again"
     own = [f"first own text {quote}", f"{quote} second own text", "third own text", "fourth own text"]
     own.append(own[0])
     rows = [(k, f"http://a.example/{k}", f"<p>{banner}</p><p>{text}</p>") for k, text in enumerate(own)]
-    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
-    assert {r["page_id"]: r["text"] for r in got.collect()} == dict(enumerate(own))
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), most_chars=most_chars)
+    assert {r["page_id"]: (r["text"], r["n_repeated_words"]) for r in got.collect()} == {
+        k: (text, 10) for k, text in enumerate(own)}
+
+
+def test_passages_against_brute_force():
+    # Made up: pages of few different words, so that many passages repeat.
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 7, 8, 300):
+        words, pages = rng.integers(0, 2, size), np.sort(rng.integers(0, 5, size))
+        own = [tuple(words[k:k + 8]) if len(set(pages[k:k + 8])) == 1 and k + 8 <= size else k for k in range(size)]
+        passages, n_pages = page_text.count_passages(words, pages)
+        assert n_pages[passages].tolist() == [len({pages[k] for k in range(size) if own[k] == p}) for p in own]
+        begins = n_pages[passages] > 1
+        assert page_text.covered(begins).tolist() == [bool(begins[max(0, k - 7):k + 1].any()) for k in range(size)]
+
+
+def test_only_stored_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, made = spark.read.parquet(f"{tmp_path}/own"), tables.stored(spark.range(3), "test")
+    files = made.inputFiles()
+    tables.discard(own, made)
+    assert own.count() == 3 and not any(os.path.exists(f.removeprefix("file://")) for f in files)
 
 
 def test_token_lengths_of_long_white_space(spark):
