@@ -31,6 +31,26 @@ REMEMBERED_WORDS = 300_000
 
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
+# Vocabularies are applied with the letters of Unicode 16, while the ``regex`` package also knows
+# later ones and Python may not know the small letters of recent capitals.
+#: Letters added after Unicode 16, as code points or ranges of them.
+_LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+    10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F"""
+#: Small letters of capitals added since Unicode 16.
+_RECENT_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+    0xA7DC: 0x019B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
+_LATER = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in _LATER_LETTERS.split())
+_RECENT = re.compile(f"[{_LATER}{''.join(map(chr, _RECENT_CAPITALS))}]")
+_PARTS_WITH_RECENT = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{_LATER}]]+|\p{{N}}|[[^\s\p{{L}}\p{{N}}]||[{_LATER}]]+", regex.V1)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else the next one from U+0100."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -150,7 +170,10 @@ class PairEncoder:
 
 def normal_words(text: str) -> list[str]:
     """The words of a text in composed, lower-case letters; runs of other signs are words too."""
-    return _PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    if not text.isascii() and _RECENT.search(text):
+        return _PARTS_WITH_RECENT.findall(text.translate(_RECENT_CAPITALS))
+    return _PARTS.findall(text)
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:

@@ -127,6 +127,20 @@ def test_encoding_equals_the_library(docs, texts):
         assert row["decoded_text"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_of_all_characters_equals_the_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(bpe.vocabulary_file())
+    with open(bpe.vocabulary_file(), encoding="utf-8") as file:
+        encoder = bpe.PairEncoder(file.read())
+    # Each character between a letter and a digit, but for surrogates and those of private use.
+    signs = [chr(c) for c in [*range(0xD800), *range(0xF900, 0x40000)]]
+    for low in range(0, len(signs), 20_000):
+        texts = [f"a{sign}1" for sign in signs[low:low + 20_000]]
+        known = library.encode_batch(texts, add_special_tokens=False)
+        assert [t for t, own, (ids, _) in zip(texts, known, encoder.encode(texts))
+                if ids != b"".join(i.to_bytes(4, "little") for i in own.ids)] == []
+
+
 def test_secrets(spark):
     # Made-up credentials: one template key with two owners, one random token of a single owner.
     rows = [(1, "secret = 'abcdefgh1' x", "a"), (2, "é secret: abcdefgh1", "b"), (3, "id q7Zx93kLmP0vTr55YwBn2 end", "a"),
