@@ -46,7 +46,9 @@ _RECENT_CAPITALS = {
     0xA7DC: 0x019B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
 
 _LATER = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in _LATER_LETTERS.split())
-_RECENT = re.compile(f"[{_LATER}{''.join(map(chr, _RECENT_CAPITALS))}]")
+_RECENT = {*map(chr, _RECENT_CAPITALS), *re.findall(f"[{_LATER}]", "".join(map(chr, range(0x40000))))}
+#: Signs from the first recent letter on; few texts of most languages have many.
+_HIGH = re.compile(f"[{min(_RECENT)}-{chr(0x10FFFF)}]")
 _PARTS_WITH_RECENT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{_LATER}]]+|\p{{N}}|[[^\s\p{{L}}\p{{N}}]||[{_LATER}]]+", regex.V1)
 
@@ -171,7 +173,7 @@ class PairEncoder:
 def normal_words(text: str) -> list[str]:
     """The words of a text in composed, lower-case letters; runs of other signs are words too."""
     text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-    if not text.isascii() and _RECENT.search(text):
+    if not text.isascii() and not _RECENT.isdisjoint(_HIGH.findall(text)):
         return _PARTS_WITH_RECENT.findall(text.translate(_RECENT_CAPITALS))
     return _PARTS.findall(text)
 
