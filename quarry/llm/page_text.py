@@ -2,8 +2,8 @@
 
 The markup settles most blocks: an article is main text, a menu or footer is not. The words
 of a host's pages are then laid out in one sequence and its suffixes sorted, which shows the
-passages that other pages repeat. On pages whose markup marks no article, passages that most
-of the host's pages have are boilerplate, and the rest is text.
+passages that other pages repeat. Those that most of the host's pages have are boilerplate:
+notices within articles, and menus and the like on pages whose markup marks no article.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored, with_group_columns
+from quarry.llm.tables import stored
 from quarry.llm.wordhash import WHITE_SPACE, mix, text_slices
 
 #: Shortest passage, in words, that counts as repeated; a power of two.
 RUN_WORDS = 8
 #: Pages of a host whose words are sorted together, in characters of text.
 GROUPED_CHARS = 8_000_000
+#: Fewest articles of a host that show a block they share to be a notice, not a quote.
+NOTICE_PAGES = 5
 
 #: Elements whose content is never text, and those that frame a page.
 _RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "math", "canvas", "object"}
@@ -191,109 +193,134 @@ def _page_of_words(pages: list[tuple[str, ...]], first: np.ndarray) -> np.ndarra
     return np.repeat(np.repeat(np.arange(len(pages)), [len(own) for own in pages]), np.diff(first))
 
 
-def _parsed(pages: DataFrame, articles: bool) -> DataFrame:
-    """The blocks of those ``pages`` (id, url, host, html) that have an article, or of those that have none."""
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The blocks of ``pages`` (id, url, host, html): those of the article, or without one all outside frames."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, kept = [], []
-            for row, page in enumerate(batch.column(3)):
+            articles, kept = [], []
+            for page in batch.column(3):
                 blocks = page_blocks(page.as_py() or "")
-                if any(role == ARTICLE for role, _ in blocks) == articles:
-                    rows.append(row)
-                    kept.append([text for role, text in blocks if role == ARTICLE or not articles])
-            own = [column.take(pa.array(rows, pa.int64())) for column in batch.columns[:3]]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(kept, pa.list_(pa.string()))], ["id", "url", "host", "blocks"])
-
-    return pages.mapInArrow(parse, "id long, url string, host string, blocks array<string>")
-
-
-def _groups(batches: Iterator[pa.RecordBatch], most_chars: int) -> Iterator[tuple[str, list[tuple]]]:
-    """Rows of one host each, which end in host and blocks, in groups of bounded size."""
-    rows, host, size = [], None, 0
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if rows and (row[-2] != host or size > most_chars):
-                yield host, rows
-                rows, size = [], 0
-            host = row[-2]
-            rows.append(row)
-            size += sum(map(len, row[-1]))
-    if rows:
-        yield host, rows
-
-
-def _article_texts(pages: DataFrame, most_chars: int) -> DataFrame:
-    """The text of each page with an article, and how many of its words other articles of its group repeat."""
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _groups(batches, most_chars):
-            # Pages whose blocks have equal texts are copies and count as one page.
-            distinct: dict[tuple[str, ...], int] = {}
-            page_of_row = [distinct.setdefault(tuple(row[-1]), len(distinct)) for row in rows]
-            words, first = _block_words(list(distinct))
-            pages = _page_of_words(list(distinct), first)
-            passages, n_pages = count_passages(words, pages)
-            repeated = np.bincount(pages[covered((n_pages > 1)[passages])], minlength=len(distinct))
+                article = any(role == ARTICLE for role, _ in blocks)
+                articles.append(article)
+                kept.append([text for role, text in blocks if role == ARTICLE or not article])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string()),
-                 pa.array(["\n".join(row[-1]) for row in rows], pa.string()), pa.array(repeated[page_of_row])],
-                ["id", "url", "text", "n_repeated_words"])
+                [*batch.columns[:3], pa.array(articles, pa.bool_()), pa.array(kept, pa.list_(pa.string()))],
+                ["id", "url", "host", "article", "blocks"])
 
-    dealt = pages.repartitionByRange("host", F.xxhash64("id")).sortWithinPartitions("host")
-    return _parsed(dealt, articles=True).mapInArrow(join, _TEXTS)
+    return pages.mapInArrow(parse, "id long, url string, host string, article boolean, blocks array<string>")
 
 
-def common_passages(pages: DataFrame, most_chars: int = GROUPED_CHARS) -> DataFrame:
-    """(host, common): hashes of the passages that more than half of a host's distinct ``pages`` (host, blocks) have.
+def _groups(batches: Iterator[pa.RecordBatch], most_chars: int) -> Iterator[tuple[list, list[tuple[str, ...]]]]:
+    """Distinct pages of one host and kind each, in groups of bounded size.
 
-    The suffixes of each group of pages are sorted in one task, and Spark adds up how many
-    pages of each group have a passage. A host has at most twice as many common passages as
-    its pages have words on average.
+    Rows (host, article, page, blocks) come in order, so that copies follow each other.
+    """
+    site, last, found, size = None, None, [], 0
+    for batch in batches:
+        for *key, blocks in zip(*(column.to_pylist() for column in batch.columns)):
+            if key == last:
+                continue
+            if found and (key[:2] != site or size > most_chars):
+                yield site, found
+                found, size = [], 0
+            site, last = key[:2], key
+            found.append(tuple(blocks))
+            size += sum(map(len, blocks))
+    if found:
+        yield site, found
+
+
+def _frequent_passages(pages: DataFrame, most_chars: int) -> DataFrame:
+    """(host, article, n, passages) of each group of pages: its size, and what more than half of it have.
+
+    A passage that more than half of all pages of a host have is so frequent in at least one group.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for host, rows in _groups(batches, most_chars):
-            blocks = [tuple(row[-1]) for row in rows]
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (host, article), blocks in _groups(batches, most_chars):
             words, first = _block_words(blocks)
             of_word = _page_of_words(blocks, first)
             passages, n_pages = count_passages(words, of_word)
             hashes = _passage_hashes(words)
-            whole = np.flatnonzero(of_word[:len(hashes)] == of_word[len(of_word) - len(hashes):])
-            number, at = np.unique(passages[whole], return_index=True)
+            whole = of_word[:len(hashes)] == of_word[len(of_word) - len(hashes):]
+            frequent = np.unique(hashes[whole & (2 * n_pages[passages[:len(hashes)]] > len(blocks))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([host] * len(at), pa.string()), pa.array(hashes[whole[at]]), pa.array(n_pages[number])],
-                ["host", "passage", "n"])
+                [pa.array([host], pa.string()), pa.array([article], pa.bool_()), pa.array([len(blocks)], pa.int64()),
+                 pa.array([frequent], pa.list_(pa.int64()))], ["host", "article", "n", "passages"])
 
-    distinct = stored(pages.filter(F.size("blocks") > 0).select("host", "blocks").distinct(), "site-pages")
-    dealt = distinct.repartitionByRange("host", F.xxhash64("blocks")).sortWithinPartitions("host")
-    counts = (dealt.mapInArrow(count, "host string, passage long, n long")
-              .groupBy("host", "passage").agg(F.sum("n").alias("n")).filter("n > 1"))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
-    return (counts.join(sizes, "host").filter("2 * n > n_pages")
-            .groupBy("host").agg(F.collect_list("passage").alias("common")))
+    order = ["host", "article", "page"]
+    texts = _parsed(pages).filter(F.size("blocks") > 0).select("host", "article", F.xxhash64("blocks").alias("page"), "blocks")
+    return (texts.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(search, "host string, article boolean, n long, passages array<long>"))
 
 
-def _open_texts(pages: DataFrame, most_chars: int) -> DataFrame:
-    """The blocks of each page without an article, less what is common on its host, and how many words that is."""
+def common_passages(pages: DataFrame, most_chars: int = GROUPED_CHARS) -> DataFrame:
+    """(host, article, common): hashes of the passages that more than half of a host's distinct pages have.
+
+    ``pages`` are rows (id, url, host, html); those with an article are compared with each
+    other, and so are those without. The suffixes of each group of pages are sorted in one
+    task. What is frequent in a group is then counted on all pages of the host.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.intersect1d(_passage_hashes(_block_words([tuple(blocks)])[0]), passages) for blocks, passages
+                     in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(column.take(rows) for column in batch.columns[:4]),
+                 pa.array(np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64))],
+                ["host", "article", "n_pages", "page", "passage"])
+
+    site = ["host", "article"]
+    least = F.when(F.col("article"), NOTICE_PAGES).otherwise(2)
+    groups = stored(_frequent_passages(pages, most_chars), "frequent-passages")
+    sizes = groups.groupBy(*site).agg(F.sum("n").alias("n_pages")).filter(F.col("n_pages") >= least)
+    # Stored, so that the planner knows how small the lists are and moves no pages to join them.
+    sought = stored(groups.select(*site, F.explode("passages").alias("passage")).join(sizes, site)
+                    .groupBy(*site, "n_pages").agg(F.collect_set("passage").alias("passages")), "sought-passages")
+    found = (_parsed(pages.join(sought.select("host"), "host", "left_semi").select("id", "url", "host", "html"))
+             .join(sought, site)
+             .select(*site, "n_pages", F.xxhash64("blocks").alias("page"), "blocks", "passages")
+             .mapInArrow(find, "host string, article boolean, n_pages long, page long, passage long"))
+    return (found.distinct().groupBy(*site, "n_pages", "passage").agg(F.count("*").alias("n"))
+            .filter((2 * F.col("n") > F.col("n_pages")) & (F.col("n") >= least))
+            .groupBy(*site).agg(F.collect_list("passage").alias("common")))
+
+
+def _boilerplate(words: np.ndarray, first: np.ndarray, common: list[int], article: bool) -> np.ndarray:
+    """Which words of a page, whose blocks begin at ``first``, are boilerplate."""
+    begins = np.zeros(len(words), bool)
+    hashes = _passage_hashes(words)
+    begins[:len(hashes)] = np.isin(hashes, np.array(common, np.int64))
+    gone = covered(begins)
+    if article:
+        # A notice is a block of its own; within other blocks the passage is a quote.
+        for a, b in zip(first, first[1:]):
+            gone[a:b] = gone[a:b].all()
+        # An article that consists mostly of such blocks is one of many versions of a text.
+        gone &= 2 * gone.sum() < len(gone)
+    return gone
+
+
+def _texts(pages: DataFrame) -> DataFrame:
+    """The text of each page (id, url, article, blocks, common) less its boilerplate, and how many words that is."""
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for blocks, common in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                words, first = _block_words([tuple(blocks)])
-                begins = np.zeros(len(words), bool)
-                hashes = _passage_hashes(words)
-                begins[:len(hashes)] = np.isin(hashes, np.array(common or [], np.int64))
-                gone = covered(begins)
-                kept = [" ".join(w for w, g in zip(text.split(" "), gone[a:b]) if not g) if gone[a:b].any() else text
-                        for text, a, b in zip(blocks, first, first[1:])]
-                texts.append("\n".join(text for text in kept if text))
-                removed.append(int(gone.sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
-                                             ["id", "url", "text", "n_repeated_words"])
-
-    hosts = pages.select("host").distinct().join(common_passages(pages, most_chars), "host", "left")
-    return with_group_columns(pages, ["host"], "id", hosts).select("id", "url", "blocks", "common").mapInArrow(strip, _TEXTS)
-
+            for article, blocks, common in zip(*(column.to_pylist() for column in batch.columns[2:])):
+                n_gone = 0
+                if common:
+                    words, first = _block_words([tuple(blocks)])
+                    gone = _boilerplate(words, first, common, article)
+                    n_gone = int(gone.sum())
+                    blocks = [" ".join(w for w, g in zip(text.split(" "), gone[a:b]) if not g) if gone[a:b].any() else text
+                              for text, a, b in zip(blocks, first, first[1:])]
+                texts.append("\n".join(text for text in blocks if text))
+                removed.append(n_gone)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+                ["id", "url", "text", "n_repeated_words"])
 
-_TEXTS = "id long, url string, text string, n_repeated_words long"
+    return pages.mapInArrow(strip, "id long, url string, text string, n_repeated_words long")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -305,19 +332,19 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     have an empty text. Pages without a URL form one host. Repeated rows give repeated
     results, copies of one page count as one page, and an empty table gives no rows.
 
-    An article is kept whole. Without one, a page's text is what stands outside frames, less
-    the passages that more than half of the host's distinct pages without an article have.
-    n_repeated_words counts the words so removed; for an article, those in passages that
-    other articles repeat. Articles are compared in groups of ``most_chars`` characters of
-    one host, so that count is a lower bound on large hosts; what is removed depends on all
-    pages of the host.
+    A page's text is its article, or without one what stands outside frames, less the
+    passages that more than half of the host's distinct pages of the same kind have. An
+    article loses only whole blocks, such as a notice that no markup tells from the text,
+    and only if at least ``NOTICE_PAGES`` articles have them and they are less than half of
+    it. n_repeated_words counts the words so removed. ``most_chars`` bounds the characters
+    that one task compares at a time and changes no result.
     """
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url_col).cast("string")), r"^[a-z]+://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                         host.alias("host"), F.col(html_col).cast("string").alias("html"))
-    # To parse all pages once more takes less than to store the texts of all articles.
-    without_article = stored(_parsed(rows, articles=False), "open-pages")
-    found = _article_texts(rows, most_chars).union(_open_texts(without_article, most_chars))
+    common = stored(common_passages(rows, most_chars), "common-passages")
+    # To parse all pages once more takes less than to store their texts.
+    found = _texts(_parsed(rows).join(common, ["host", "article"], "left").select("id", "url", "article", "blocks", "common"))
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                         F.length("text").cast("long").alias("n_chars"), "n_repeated_words")
 

@@ -247,6 +247,24 @@ def test_page_text_keeps_copies_and_quotes(spark, most_chars):
         k: (text, 10) for k, text in enumerate(own)}
 
 
+@pytest.mark.parametrize("most_chars", [1, 8_000_000])  # each page in a group of its own, or all in one
+def test_page_text_drops_unmarked_notices_from_articles(spark, most_chars):
+    # Made-up articles: a notice on all but one, also quoted once, a paragraph on two, a copy, and versions of one text.
+    notice = "please subscribe to our weekly letter for more news today"
+    shared = "whoever quotes a whole sentence should not lose it again"
+    own = [" ".join(f"w{k}x{n}" for n in range(20)) for k in range(7)]
+    cases = [("a", [own[k], notice], [own[k]]) for k in range(4)]
+    cases += [("a", [own[4], shared, notice], [own[4], shared]), ("a", [own[5], shared], [own[5], shared]),
+              ("a", [f"{own[6]} {notice} so they say"], [f"{own[6]} {notice} so they say"]), cases[0]]
+    cases += [("b", [own[0], f"version {k}"], [own[0], f"version {k}"]) for k in range(6)]
+    cases += [("c", [own[k], notice], [own[k], notice]) for k in range(3)]  # too few pages to tell
+    rows = [(k, f"http://{host}.example/{k}", f"<article><p>{'<p>'.join(blocks)}</article>")
+            for k, (host, blocks, _) in enumerate(cases)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), most_chars=most_chars)
+    assert {r["page_id"]: (r["text"], r["n_repeated_words"]) for r in got.collect()} == {
+        k: ("\n".join(text), 10 * (len(blocks) - len(text))) for k, (_, blocks, text) in enumerate(cases)}
+
+
 def test_passages_against_brute_force():
     # Made up: pages of few different words, so that many passages repeat.
     rng = np.random.default_rng(4)
